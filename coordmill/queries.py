@@ -158,6 +158,139 @@ def transform_precheck(spark: SparkSession, folder: str) -> DataFrame:
         *LINE_KEY, "line", "reason").distinct()
 
 
+
+# ------------------------------------------------------------------ jobs
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    from coordmill.session import scratch_dir
+
+    return scratch_dir(spark, name)
+
+
+def etl_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the packaged ETL into fresh folders; the delivered rows with their
+    source line."""
+    from coordmill.plans import run_etl
+
+    return run_etl(spark, _lines(spark, folder), transform_dir=_scratch(spark, "etl-transform"),
+                   delivery_dir=_scratch(spark, "etl-delivery"),
+                   extract_dir=_scratch(spark, "etl-extract"))
+
+
+def etl_extract_stage(spark: SparkSession, folder: str) -> DataFrame:
+    from coordmill.plans import run_extract_stage
+
+    return run_extract_stage(_lines(spark, folder), _scratch(spark, "extract"))
+
+
+def etl_transform_stage(spark: SparkSession, folder: str) -> DataFrame:
+    from coordmill.plans import run_transform_stage
+
+    return run_transform_stage(_extract(spark, folder), _scratch(spark, "transform"))
+
+
+def keying_job(spark: SparkSession, folder: str) -> DataFrame:
+    from coordmill.plans import run_keying
+
+    return run_keying(spark, _lines(spark, folder), _scratch(spark, "keyed"),
+                      rejected_dest=_scratch(spark, "keyed-rejected"))
+
+
+def signal_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict signal job: fails when any pair line holds a bad number."""
+    from coordmill.plans import run_signal
+
+    return run_signal(spark, _lines(spark, folder), _scratch(spark, "signal"), strict=True,
+                      rejected_dest=_scratch(spark, "signal-rejected"))
+
+
+def signal_job_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from coordmill.plans import run_signal
+
+    return run_signal(spark, _lines(spark, folder), _scratch(spark, "signal"),
+                      quarantine_dest=_scratch(spark, "signal-quarantine"))
+
+
+def label_job(spark: SparkSession, folder: str) -> DataFrame:
+    from coordmill.plans import run_labels
+
+    return run_labels(spark, _micro(spark, folder), _scratch(spark, "labels"))
+
+
+def etl_then_label(spark: SparkSession, folder: str) -> DataFrame:
+    """ETL run, then the labelling job over every part of its delivery."""
+    from coordmill.plans import etl_label_rows, run_etl, run_labels_on_folder
+
+    delivery = _scratch(spark, "etl-delivery")
+    rows = run_etl(spark, _lines(spark, folder), transform_dir=_scratch(spark, "etl-transform"),
+                   delivery_dir=delivery)
+    run_labels_on_folder(spark, delivery, _scratch(spark, "etl-labels"))
+    return etl_label_rows(rows)
+
+
+def keying_then_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    from coordmill.plans import run_keying_then_offsets
+
+    return run_keying_then_offsets(spark, _lines(spark, folder), _scratch(spark, "keyed-files"),
+                                   _scratch(spark, "keyed-offsets"))
+
+
+def _median_delivery(files: DataFrame):
+    """A cutoff inside the delivery period: the median delivery time."""
+    return files.agg(F.percentile_approx("delivered_at", 0.5).alias("t")).first()["t"]
+
+
+def etl_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Three scheduled runs: files up to a cutoff, the rest, then nothing new."""
+    from coordmill.plans.incremental import read_etl_delivery, run_etl_increment
+
+    lines, files = _lines(spark, folder), src.export_files(spark, folder)
+    table, state = _scratch(spark, "etl-table"), _scratch(spark, "etl-state")
+    cutoff = _median_delivery(files)
+    run_etl_increment(spark, lines, files, table, state, cutoff=cutoff)
+    run_etl_increment(spark, lines, files, table, state)
+    run_etl_increment(spark, lines, files, table, state)
+    return read_etl_delivery(spark, table)
+
+
+def signal_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the signal table from files delivered up to a cutoff, then merge
+    the later files into it."""
+    from coordmill.plans.incremental import merge_signal_table
+
+    lines, files = _lines(spark, folder), src.export_files(spark, folder)
+    cutoff = _median_delivery(files)
+    early = files.where(F.col("delivered_at") <= F.lit(cutoff)).select("file_name")
+    table, quarantine = _scratch(spark, "signal-table"), _scratch(spark, "signal-quarantine")
+    merge_signal_table(spark, lines.join(early, "file_name", "left_semi"), table, quarantine)
+    merged = merge_signal_table(spark, lines.join(early, "file_name", "left_anti"), table,
+                                quarantine)
+    return merged.select("x_key", "y_micro", "signal")
+
+
+def write_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write read_tsv's rows as tab-joined lines, rewrite them in overwrite
+    mode, confirm error-if-exists refuses, and read them back."""
+    from coordmill.sources.sinks import write_tsv
+
+    cols = ["file_name", "line_no", "_c0", "_c1", "_c2"]
+    rows = read_tsv(spark, folder)
+    dest = _scratch(spark, "tsv")
+    write_tsv(rows, dest, cols, mode="errorifexists")
+    write_tsv(rows, dest, cols, mode="overwrite")
+    try:
+        write_tsv(rows, dest, cols, mode="errorifexists")
+    except Exception as exc:  # AnalysisException: the path already exists
+        if "already exists" not in str(exc).lower():
+            raise
+    else:
+        raise AssertionError("error-if-exists mode wrote over existing output")
+    back = ops.tsv_fields(spark.read.option("lineSep", "\n").text(dest), 5, line="value")
+    return back.select(F.col("_c0").alias("file_name"), F.col("_c1").cast("long").alias("line_no"),
+                       F.col("_c2").alias("_c0"), F.col("_c3").alias("_c1"),
+                       F.col("_c4").alias("_c2"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what several queries return, over
 # views named after the landing tables.  Tests run it next to the Spark
@@ -305,3 +438,16 @@ SELECT file_name, line_no,
        'pig processed output: key: ' || CAST(x_micro AS VARCHAR) || '  value: ' || CAST(y_micro AS VARCHAR)
          AS label
 FROM pts"""
+
+TRANSFORMED_EXTRACT_SQL = f"""WITH {_sql_fields('extract_lines')},
+v AS (SELECT file_name, line_no, {_sql_value('f[1]')} AS x, {_sql_value('f[2]')} AS y FROM parts)
+SELECT file_name, line_no, {_sql_micro('x')} AS x_micro, {_sql_micro('y')} AS y_micro FROM v"""
+
+KEYED_LINE_OFFSETS_SQL = f"""WITH {_SQL_CLASSIFIED},
+keyed AS (SELECT file_name, line_no,
+                 CAST(x_key AS VARCHAR) || chr(9) || CAST(y_micro AS VARCHAR) AS line FROM pts)
+SELECT file_name, line_no,
+       CAST(coalesce(sum(strlen(line) + 1) OVER (PARTITION BY file_name ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS byte_offset,
+       line
+FROM keyed"""
