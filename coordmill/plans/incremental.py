@@ -78,7 +78,15 @@ def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
     """
     if quarantine_table is not None:
         write_quarantine(lines, quarantine_table, mode="append")
-    incoming = first_per_key(key_points(parse_points(lines))).withColumn("bucket", _bucket())
+    return merge_firsts(spark, first_per_key(key_points(parse_points(lines))), table)
+
+
+def merge_firsts(spark: SparkSession, firsts: DataFrame, table: str) -> DataFrame:
+    """Merge earliest-line-per-key rows (``x_key, y_micro, file_name,
+    line_no``) into the bucketed signal table; only touched buckets are
+    rewritten.  Merging the same rows twice changes nothing."""
+    incoming = firsts.select("x_key", "y_micro", "file_name", "line_no").withColumn(
+        "bucket", _bucket())
     current = _read_or_none(spark, table)
     if current is None:
         merged = incoming
