@@ -41,15 +41,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters a valid token may hold: the number's own characters and the
+# whitespace (code points up to U+0020) trimmed around it.
+NUMBER_CHARS = "0123456789+-.eE" + "".join(chr(c) for c in range(0x21))
+
+
 def number_value(token: Column | str) -> Column:
     """Double value of a valid token, else null.
 
     Valid means: a decimal or E-notation number after trimming, with a finite
     double value.  ``NaN``, asterisks, a Unicode minus, a decimal comma or an
     exponent that overflows (``1e400``) all give null.
+
+    Spark's string-to-double cast follows Java's parser: it trims code points
+    up to U+0020 and accepts exactly the decimal grammar of
+    :data:`NUMBER_PATTERN`, plus forms that all contain a letter other than
+    ``e`` (``1.5d``, ``2f``, ``0x1p3``, ``NaN``, ``Infinity``).  Allowing only
+    :data:`NUMBER_CHARS` rules those out, so a cheap character check and the
+    cast together give the pattern's result without running a regex.
     """
-    core = F.regexp_extract(_col(token), NUMBER_PATTERN, 1)
-    value = core.try_cast("double")
+    t = _col(token)
+    value = F.when(F.translate(t, NUMBER_CHARS, "") == F.lit(""), t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

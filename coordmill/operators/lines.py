@@ -7,7 +7,7 @@ They are narrow transformations: no shuffle, one whole-stage-codegen span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coordmill.functions import is_pair, number_value, tab_field, tab_field_count, x_token, y_token
@@ -18,15 +18,35 @@ BAD = "bad"             # two tokens, at least one is not a finite number
 POINT = "point"         # two tokens, both finite numbers
 
 
+def with_columns_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, so the expression (here: tokenising and number parsing) runs
+    a second time inside the filter.  Emitting the values from a one-element
+    ``inline`` generator makes them generator output, which filters are not
+    pushed through; the generator stays inside whole-stage code generation.
+    """
+    packed = F.array(F.struct(*[c.alias(name) for name, c in cols.items()]))
+    return df.select("*", F.inline(packed))
+
+
+def tokenize(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``x_token``/``y_token``: the two tokens of a pair line, null for
+    every other line."""
+    pair = is_pair(line)
+    return with_columns_once(lines, {"x_token": F.when(pair, x_token(line)),
+                                     "y_token": F.when(pair, y_token(line))})
+
+
+def _with_values(pairs: DataFrame) -> DataFrame:
+    return with_columns_once(pairs, {"x": number_value("x_token"), "y": number_value("y_token")})
+
+
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``x_token``, ``y_token`` (null unless a pair line), ``x``, ``y``
     (null unless a point) and ``kind`` (rejected / bad / point)."""
-    pair = is_pair(line)
-    out = (lines
-           .withColumn("x_token", F.when(pair, x_token(line)))
-           .withColumn("y_token", F.when(pair, y_token(line)))
-           .withColumn("x", number_value("x_token"))
-           .withColumn("y", number_value("y_token")))
+    out = _with_values(tokenize(lines, line))
     kind = (F.when(F.col("x_token").isNull(), F.lit(REJECTED))
             .when(F.col("x").isNull() | F.col("y").isNull(), F.lit(BAD))
             .otherwise(F.lit(POINT)))
@@ -35,8 +55,7 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def filter_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
     """Keep lines of exactly two blank-separated tokens; the tokens verbatim."""
-    return lines.where(is_pair(line)).withColumn("x_token", x_token(line)).withColumn(
-        "y_token", y_token(line))
+    return tokenize(lines, line).where(F.col("x_token").isNotNull())
 
 
 def rejected_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -49,10 +68,8 @@ def parse_points(lines: DataFrame, line: str = "line") -> DataFrame:
 
     Malformed or non-finite pairs are dropped silently.
     """
-    pairs = filter_pairs(lines, line)
-    return (pairs.withColumn("x", number_value("x_token"))
-            .withColumn("y", number_value("y_token"))
-            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    return _with_values(filter_pairs(lines, line)).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
 def bad_pair_check(x_col: str = "x", y_col: str = "y", what: str = "pair line"):
@@ -72,18 +89,15 @@ def parse_points_strict(lines: DataFrame, line: str = "line") -> DataFrame:
 
     Non-pair lines are dropped and never fail it.
     """
-    pairs = filter_pairs(lines, line)
-    parsed = (pairs.withColumn("x", number_value("x_token"))
-              .withColumn("y", number_value("y_token"))
-              .withColumn("_check_text", F.col(line)))
+    parsed = _with_values(filter_pairs(lines, line)).withColumn("_check_text", F.col(line))
     return parsed.where(bad_pair_check()).drop("_check_text")
 
 
 def unparsable_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
     """Pair lines with at least one token that is not a finite number: exactly
     the lines that make strict jobs fail."""
-    pairs = filter_pairs(lines, line)
-    return pairs.where(number_value("x_token").isNull() | number_value("y_token").isNull())
+    return _with_values(filter_pairs(lines, line)).where(
+        F.col("x").isNull() | F.col("y").isNull())
 
 
 def project_positional(lines: DataFrame, names: dict[int, str], line: str = "line") -> DataFrame:
@@ -114,4 +128,4 @@ def transform_precheck(lines: DataFrame, line: str = "line") -> DataFrame:
     reason = (F.when(tab_field_count(line) < 2, F.lit("fields"))
               .when(number_value(F.get(parts, 0)).isNull()
                     | number_value(F.get(parts, 1)).isNull(), F.lit("number")))
-    return lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return with_columns_once(lines, {"reason": reason}).where(F.col("reason").isNotNull())

@@ -25,10 +25,12 @@ def normalize_numbers(lines: DataFrame, line: str = "line") -> DataFrame:
     Lines whose first two fields are not both finite numbers are dropped.
     Canonical input comes out unchanged, so the operator is idempotent.
     """
+    from coordmill.operators.lines import with_columns_once
+
     parts = F.split(F.col(line), "\t", -1)
-    out = (lines.withColumn("_x", number_value(F.get(parts, 0)))
-           .withColumn("_y", number_value(F.get(parts, 1)))
-           .where(F.col("_x").isNotNull() & F.col("_y").isNotNull()))
+    out = with_columns_once(lines, {"_x": number_value(F.get(parts, 0)),
+                                    "_y": number_value(F.get(parts, 1))}).where(
+        F.col("_x").isNotNull() & F.col("_y").isNotNull())
     return (out.withColumn("x_text", canonical_text("_x"))
             .withColumn("y_text", canonical_text("_y"))
             .drop("_x", "_y"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coordmill.functions import micro, number_value, tab_field_count
 from coordmill.operators import canonical_points, parse_points, scale_points
-from coordmill.operators.lines import bad_pair_check
+from coordmill.operators.lines import bad_pair_check, with_columns_once
 from coordmill.sources import publish, write_tsv
 from coordmill.sources.sinks import check_destination
 
@@ -43,10 +43,10 @@ def transform_rows(extract: DataFrame, line: str = "line") -> DataFrame:
     a finite number, fails the job.  Fields after the second are ignored.
     """
     parts = F.split(F.col(line), "\t", -1)
-    parsed = (extract
-              .withColumn("x", F.when(tab_field_count(line) >= 2, number_value(F.get(parts, 0))))
-              .withColumn("y", F.when(tab_field_count(line) >= 2, number_value(F.get(parts, 1))))
-              .withColumn("_check_text", F.col(line)))
+    two = tab_field_count(line) >= 2
+    parsed = with_columns_once(extract, {
+        "x": F.when(two, number_value(F.get(parts, 0))),
+        "y": F.when(two, number_value(F.get(parts, 1)))}).withColumn("_check_text", F.col(line))
     checked = parsed.where(bad_pair_check(what="extract line")).drop("_check_text")
     return checked.select(*LINE_KEY, micro("x").alias("x_micro"), micro("y").alias("y_micro"))
 
@@ -68,23 +68,34 @@ def run_transform_stage(extract: DataFrame, transform_dir: str) -> DataFrame:
 
 
 def run_etl(spark: SparkSession, lines: DataFrame, transform_dir: str, delivery_dir: str,
-            extract_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
+            extract_dir: str | None = None, source_dir: str | None = None,
+            rows_dir: str | None = None) -> DataFrame:
     """Run extract, transform and publish over ``lines``.
 
-    ``source_dir``, when the lines come from a folder, guards against a
-    transform or delivery folder equal to or inside it.  The extract output is
-    written only when ``extract_dir`` is given.  Output folders are replaced;
-    the delivery is swapped in only once complete, so a stopped run can simply
-    be started again with the same arguments.  Returns the delivered rows with
+    One job parses, scales and de-duplicates the lines into a row table
+    (``rows_dir``: file, line number, both doubles and both micro values);
+    the extract text (only when ``extract_dir`` is given), the transform text
+    and the delivery are then rendered from that table by light scans, so the
+    lines are parsed once.
+
+    ``source_dir``, when the lines come from a folder, guards against an
+    output folder equal to or inside it.  Output folders are replaced; the
+    delivery is swapped in only once complete, so a stopped run can simply be
+    started again with the same arguments.  Returns the delivered rows with
     their source file and line number.
     """
+    from coordmill.session import scratch_dir
+
     if source_dir is not None:
-        for dest in (transform_dir, delivery_dir, extract_dir):
+        for dest in (transform_dir, delivery_dir, extract_dir, rows_dir):
             if dest is not None:
                 check_destination(spark, source_dir, dest)
-    rows = etl_rows(lines)
+    rows_dir = rows_dir or scratch_dir(spark, "etl-rows")
+    points = parse_points(lines).select(*LINE_KEY, "x", "y").distinct()
+    scale_points(points).write.mode("overwrite").parquet(rows_dir)
+    table = spark.read.parquet(rows_dir)
     if extract_dir is not None:
-        run_extract_stage(lines, extract_dir)
-    write_tsv(rows, transform_dir, ["x_micro", "y_micro"], mode="overwrite")
-    publish(spark, transform_dir, delivery_dir)
-    return rows
+        write_tsv(canonical_points(table), extract_dir, ["x_text", "y_text"], mode="overwrite")
+    write_tsv(table, transform_dir, ["x_micro", "y_micro"], mode="overwrite")
+    publish(spark, transform_dir, delivery_dir, exact=False)
+    return table.select(*LINE_KEY, "x_micro", "y_micro")

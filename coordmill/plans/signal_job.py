@@ -67,6 +67,8 @@ def run_signal(spark: SparkSession, lines: DataFrame, dest: str, strict: bool =
          .write.mode("overwrite").parquet(rejected_dest))
     signals = key_signals(keyed_points(lines, strict)).select("x_key", "y_micro", "signal")
     ranked = sort_by_text_key(signals)
-    write_tsv(ranked, dest, ["x_key", "y_micro", "signal"], mode="overwrite",
-              order_by=[F.col("pos")])
+    # The ranked rows come range-partitioned and sorted by key text, so part
+    # files written in partition order are already in key-text order.
+    write_tsv(ranked.sortWithinPartitions("pos"), dest, ["x_key", "y_micro", "signal"],
+              mode="overwrite")
     return ranked.select("x_key", "y_micro", "signal", "pos")

@@ -16,8 +16,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its source has too few splits.
+
+    A parquet row group is the smallest unit a scan can split, so a table
+    stored as one large row group is read by one task and every per-line
+    expression after it runs on one core.  Such scans get a round-robin
+    repartition to the session's default parallelism.  Tables stored in many
+    row groups (any table of real size) already scan in at least that many
+    tasks and pass through unchanged, without a shuffle.
+
+    Rows are hashed on (file, line number): no sort is needed (a round-robin
+    repartition sorts every row first), and a later de-duplication on those
+    columns finds its input already clustered.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, "file_name", "line_no")
+    return df
+
+
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "export_lines").select("file_name", "line_no", "line", "survey")
+    return spread(read_table(spark, folder, "export_lines").select(
+        "file_name", "line_no", "line", "survey"))
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,11 +46,11 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "extract_lines").select("file_name", "line_no", "line")
+    return spread(read_table(spark, folder, "extract_lines").select("file_name", "line_no", "line"))
 
 
 def micro_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "micro_lines").select("file_name", "line_no", "line")
+    return spread(read_table(spark, folder, "micro_lines").select("file_name", "line_no", "line"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
