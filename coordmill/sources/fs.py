@@ -28,6 +28,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(_fs(spark, path).makeQualified(p).toUri().toString()).rstrip("/")
 
 
+def raw_path(spark: SparkSession, path: str) -> str:
+    """The URL-encoded path component of ``path``'s qualified URI."""
+    p = _path(spark, path)
+    return str(_fs(spark, path).makeQualified(p).toUri().getRawPath()).rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
