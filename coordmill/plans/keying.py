@@ -8,11 +8,13 @@ de-duplication of repeated landing rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coordmill.operators import key_points, parse_points, rejected_lines
-from coordmill.sources import write_tsv
+from coordmill.operators import classify_lines, key_points, parse_points
+from coordmill.operators.lines import POINT, REJECTED
+from coordmill.sources import fs, write_tsv
 from coordmill.sources.sinks import check_destination
 
 LINE_KEY = ("file_name", "line_no")
@@ -23,21 +25,57 @@ def keyed_rows(lines: DataFrame) -> DataFrame:
     return key_points(parse_points(lines)).select(*LINE_KEY, "x_key", "y_micro").distinct()
 
 
-def run_keying(spark: SparkSession, lines: DataFrame, dest: str,
-               rejected_dest: str | None = None, source_dir: str | None = None) -> DataFrame:
-    """Write keyed points to ``dest``; fails if ``dest`` already exists.
+def classified_once(lines: DataFrame, keep_text_for: tuple[str, ...]) -> DataFrame:
+    """Classify every line once and keep it for several outputs.
+
+    Line text is kept only for the kinds in ``keep_text_for`` (the rejected or
+    quarantined lines an output reports), so what is persisted is a few
+    numbers per line.  Lost blocks are recomputed from the source.
+    """
+    classified = classify_lines(lines)
+    keep = F.col("kind").isin(*keep_text_for) if keep_text_for else F.lit(False)
+    return classified.select(*LINE_KEY, "kind", "x", "y",
+                             F.when(keep, F.col("line")).alias("line")).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
-    With ``rejected_dest``, the non-pair lines are written there as a table
-    (``file_name, line_no, line``).
+
+def run_keying(spark: SparkSession, lines: DataFrame, dest: str,
+               rejected_dest: str | None = None, source_dir: str | None = None,
+               rows_dir: str | None = None) -> DataFrame:
+    """Write keyed points to ``dest`` as ``x_key TAB y_micro`` text; fails if
+    ``dest`` already exists (checked before any work starts).
+
+    The keyed rows are computed once into a row table (``rows_dir``, by
+    default a fresh folder under the checkpoint folder) that the text output
+    and the returned DataFrame both read.  With ``rejected_dest`` the non-pair
+    lines are written there as a table (``file_name, line_no, line``) from the
+    same single classification pass.
     """
+    from coordmill.session import scratch_dir
+
     if source_dir is not None:
-        check_destination(spark, source_dir, dest)
-    rows = keyed_rows(lines)
-    write_tsv(rows, dest, ["x_key", "y_micro"], mode="errorifexists")
-    if rejected_dest is not None:
-        (rejected_lines(lines).select(*LINE_KEY, "line").distinct()
+        for out in (dest, rejected_dest, rows_dir):
+            if out is not None:
+                check_destination(spark, source_dir, out)
+    for out in (dest, rejected_dest):
+        if out is not None and fs.exists(spark, out):
+            raise FileExistsError(f"path {out} already exists")
+    rows_dir = rows_dir or scratch_dir(spark, "keyed-rows")
+    if rejected_dest is None:
+        rows = keyed_rows(lines)
+        classified = None
+    else:
+        classified = classified_once(lines, (REJECTED,))
+        points = classified.where(F.col("kind") == POINT)
+        rows = key_points(points).select(*LINE_KEY, "x_key", "y_micro").distinct()
+    rows.write.mode("errorifexists").parquet(rows_dir)
+    table = spark.read.parquet(rows_dir)
+    write_tsv(table, dest, ["x_key", "y_micro"], mode="errorifexists")
+    if classified is not None:
+        (classified.where(F.col("kind") == REJECTED).select(*LINE_KEY, "line").distinct()
          .write.mode("errorifexists").parquet(rejected_dest))
-    return rows
+        classified.unpersist()
+    return table
 
 
 def keyed_text(rows: DataFrame) -> DataFrame:

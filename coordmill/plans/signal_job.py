@@ -21,11 +21,11 @@ from coordmill.operators import (
     key_points,
     parse_points,
     parse_points_strict,
-    rejected_lines,
     signal_product,
     sort_by_text_key,
     unparsable_pairs,
 )
+from coordmill.operators.lines import BAD, POINT, REJECTED, bad_pair_check
 from coordmill.sources import write_tsv
 
 LINE_KEY = ("file_name", "line_no")
@@ -56,19 +56,39 @@ def run_signal(spark: SparkSession, lines: DataFrame, dest: str, strict: bool =
     """Write ``x_key TAB y_micro TAB signal`` lines ordered by key text to
     ``dest`` (replacing it) and return ``x_key, y_micro, signal, pos``.
 
-    ``quarantine_dest`` switches to the quarantine policy.  ``rejected_dest``
-    reports non-pair lines as a table.
+    ``quarantine_dest`` switches to the quarantine policy: pair lines with a
+    bad number are written there as a table instead of failing the job.
+    ``rejected_dest`` reports non-pair lines as a table.  When either is
+    asked for, lines are classified once and the outputs share that pass.
     """
+    from coordmill.plans.keying import classified_once
+
     if quarantine_dest is not None:
         strict = False
-        write_quarantine(lines, quarantine_dest)
-    if rejected_dest is not None:
-        (rejected_lines(lines).select(*LINE_KEY, "line").distinct()
-         .write.mode("overwrite").parquet(rejected_dest))
-    signals = key_signals(keyed_points(lines, strict)).select("x_key", "y_micro", "signal")
+    reports = tuple(kind for kind, out in ((BAD, quarantine_dest), (REJECTED, rejected_dest))
+                    if out is not None)
+    classified = None
+    if reports:
+        classified = classified_once(lines, reports + ((BAD,) if strict else ()))
+        if strict:
+            checked = classified.where(F.col("kind") != REJECTED).withColumn(
+                "_check_text", F.col("line")).where(bad_pair_check()).drop("_check_text")
+            points = checked
+        else:
+            points = classified.where(F.col("kind") == POINT)
+        keyed = key_points(points)
+    else:
+        keyed = keyed_points(lines, strict)
+    signals = key_signals(keyed).select("x_key", "y_micro", "signal")
     ranked = sort_by_text_key(signals)
     # The ranked rows come range-partitioned and sorted by key text, so part
     # files written in partition order are already in key-text order.
     write_tsv(ranked.sortWithinPartitions("pos"), dest, ["x_key", "y_micro", "signal"],
               mode="overwrite")
+    if classified is not None:
+        for kind, out in ((BAD, quarantine_dest), (REJECTED, rejected_dest)):
+            if out is not None:
+                (classified.where(F.col("kind") == kind).select(*LINE_KEY, "line").distinct()
+                 .write.mode("overwrite").parquet(out))
+        classified.unpersist()
     return ranked.select("x_key", "y_micro", "signal", "pos")
