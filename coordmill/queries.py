@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from coordmill import operators as ops
 from coordmill import sources as src
-from coordmill.operators.lines import POINT, classify_lines
 
 LINE_KEY = ("file_name", "line_no")
 

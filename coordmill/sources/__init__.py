@@ -10,10 +10,16 @@ from coordmill.sources.tables import (
     micro_lines,
     read_table,
 )
-from coordmill.sources.text import read_lines, read_lines_with_offsets, read_tsv
+from coordmill.sources.text import (
+    read_lines,
+    read_lines_with_offsets,
+    read_numbered_lines,
+    read_tsv,
+)
 
 __all__ = [
     "dedupe_export_lines", "distinct_lines", "export_files", "export_lines", "extract_lines",
     "micro_lines", "publish", "read_delivery", "read_lines", "read_lines_with_offsets",
+    "read_numbered_lines",
     "read_table", "read_tsv", "tsv_line", "write_tsv",
 ]
