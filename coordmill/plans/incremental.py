@@ -7,10 +7,12 @@ after a failure recomputes the same set, hence the same partition name, and
 dynamic partition overwrite replaces it instead of appending twice; a run with
 nothing new writes nothing.
 
-Signal merge: the signal table is stored in hash buckets of ``x_key``.  New
-lines are reduced to their earliest line per key, then merged only into the
-buckets they touch: per key the earlier line in source order wins, new keys
-are inserted, untouched buckets are not rewritten.
+Signal merge: the signal table is partitioned into bands of ``x_key`` one
+degree of longitude wide.  New lines are reduced to their earliest line per
+key, then merged only into the bands they touch: per key the earlier line in
+source order wins, new keys are inserted, untouched bands are not rewritten.
+A survey file covers a short track, so a delivery of a few files touches a
+few bands rather than the whole table.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from coordmill.sources import fs
 
 # New-file lists up to this many rows are broadcast to the line scan.
 FILE_BROADCAST_ROWS = 1_000_000
-SIGNAL_BUCKETS = 64
+# Width of a key band: one degree of longitude in micro-degrees.  32-bit keys
+# fall into at most 4,295 bands.
+KEY_BAND_WIDTH = 1_000_000
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -63,8 +67,9 @@ def read_etl_delivery(spark: SparkSession, delivery_table: str) -> DataFrame:
     return spark.read.parquet(delivery_table).select("file_name", "line_no", "x_micro", "y_micro")
 
 
-def _bucket(col: str = "x_key") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(SIGNAL_BUCKETS)).cast("int")
+def _key_band(col: str = "x_key") -> F.Column:
+    """The key's band: floor(x_key / KEY_BAND_WIDTH)."""
+    return F.floor(F.col(col) / F.lit(KEY_BAND_WIDTH)).cast("int")
 
 
 def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
@@ -83,27 +88,28 @@ def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
 
 def merge_firsts(spark: SparkSession, firsts: DataFrame, table: str) -> DataFrame:
     """Merge earliest-line-per-key rows (``x_key, y_micro, file_name,
-    line_no``) into the bucketed signal table; only touched buckets are
+    line_no``) into the banded signal table; only touched bands are
     rewritten.  Merging the same rows twice changes nothing."""
     incoming = firsts.select("x_key", "y_micro", "file_name", "line_no").withColumn(
-        "bucket", _bucket())
+        "key_band", _key_band())
     current = _read_or_none(spark, table)
     if current is None:
         merged = incoming
     else:
-        touched = incoming.select("bucket").distinct()
-        # At most SIGNAL_BUCKETS rows: a proven bound for the broadcast.
-        old = current.join(F.broadcast(touched), "bucket", "left_semi").select(
-            "x_key", "y_micro", "file_name", "line_no", "bucket")
-        merged = first_per_key(old.unionByName(incoming).drop("bucket")).withColumn(
-            "bucket", _bucket())
+        touched = incoming.select("key_band").distinct()
+        # At most 4,295 band numbers (32-bit keys): a proven bound for the
+        # broadcast.
+        old = current.join(F.broadcast(touched), "key_band", "left_semi").select(
+            "x_key", "y_micro", "file_name", "line_no", "key_band")
+        merged = first_per_key(old.unionByName(incoming).drop("key_band")).withColumn(
+            "key_band", _key_band())
         # Reading and overwriting the same table needs the result cut loose
         # from its input first.
         merged = merged.checkpoint(eager=True)
     out = signal_product(merged).select("x_key", "y_micro", "signal", "file_name", "line_no",
-                                        "bucket")
+                                        "key_band")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+     .partitionBy("key_band").parquet(table))
     return read_signal_table(spark, table)
 
 
