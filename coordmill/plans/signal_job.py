@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coordmill.operators import (
+    composite_key,
     first_per_key,
     key_points,
     parse_points,
@@ -81,9 +82,10 @@ def run_signal(spark: SparkSession, lines: DataFrame, dest: str, strict: bool =
         keyed = keyed_points(lines, strict)
     signals = key_signals(keyed).select("x_key", "y_micro", "signal")
     ranked = sort_by_text_key(signals)
-    # The ranked rows come range-partitioned and sorted by key text, so part
-    # files written in partition order are already in key-text order.
-    write_tsv(ranked.sortWithinPartitions("pos"), dest, ["x_key", "y_micro", "signal"],
+    # Output lines are the composite key (key TAB value) and the signal.  The
+    # ranked rows come range-partitioned and sorted by key text, so part files
+    # written in partition order are already in key-text order.
+    write_tsv(composite_key(ranked).sortWithinPartitions("pos"), dest, ["pair_key", "signal"],
               mode="overwrite")
     if classified is not None:
         for kind, out in ((BAD, quarantine_dest), (REJECTED, rejected_dest)):

@@ -67,13 +67,16 @@ def dedupe_export_lines(lines: DataFrame, dest: str | None = None,
                         mode: str = "overwrite") -> DataFrame:
     """De-duplicate the landing table; optionally write it as a parquet table.
 
-    The written table is clustered by file and sorted by line number inside
-    each file, so later scans get tight min/max statistics on both columns.
-    Returns the written table read back (or the lazy result without ``dest``).
+    Copies collapse map-side first; the distinct rows are then
+    range-partitioned on (file, line number) and sorted, so each output file
+    holds a contiguous, ordered run of lines with tight min/max statistics,
+    and a very large export file is split across several writers instead of
+    landing on one.  Returns the written table read back (or the lazy result
+    without ``dest``).
     """
     clean = distinct_lines(lines)
     if dest is None:
         return clean
-    (clean.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    (clean.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
      .write.mode(mode).parquet(dest))
     return lines.sparkSession.read.parquet(dest)
