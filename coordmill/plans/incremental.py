@@ -7,12 +7,14 @@ after a failure recomputes the same set, hence the same partition name, and
 dynamic partition overwrite replaces it instead of appending twice; a run with
 nothing new writes nothing.
 
-Signal merge: the signal table is partitioned into bands of ``x_key`` one
-degree of longitude wide.  New lines are reduced to their earliest line per
-key, then merged only into the bands they touch: per key the earlier line in
+Signal merge: the signal table is partitioned into bands of ``x_key``
+2**24 micro-degrees (about 16.8 degrees of longitude) wide, at most 256 bands
+over all 32-bit keys.  New lines are reduced to their earliest line per key,
+then merged only into the bands they touch: per key the earlier line in
 source order wins, new keys are inserted, untouched bands are not rewritten.
-A survey file covers a short track, so a delivery of a few files touches a
-few bands rather than the whole table.
+A survey file covers a short track, so a delivery of a few files in degrees
+touches one or two bands rather than the whole table; even a table holding
+every possible key keeps bands of a few hundred megabytes.
 """
 
 from __future__ import annotations
@@ -27,9 +29,8 @@ from coordmill.sources import fs
 
 # New-file lists up to this many rows are broadcast to the line scan.
 FILE_BROADCAST_ROWS = 1_000_000
-# Width of a key band: one degree of longitude in micro-degrees.  32-bit keys
-# fall into at most 4,295 bands.
-KEY_BAND_WIDTH = 1_000_000
+# A key's band is its top 8 bits: 256 bands of 2**24 micro-degrees.
+KEY_BAND_SHIFT = 24
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -68,8 +69,8 @@ def read_etl_delivery(spark: SparkSession, delivery_table: str) -> DataFrame:
 
 
 def _key_band(col: str = "x_key") -> F.Column:
-    """The key's band: floor(x_key / KEY_BAND_WIDTH)."""
-    return F.floor(F.col(col) / F.lit(KEY_BAND_WIDTH)).cast("int")
+    """The key's band, -128 to 127: its top 8 bits."""
+    return F.shiftright(F.col(col), KEY_BAND_SHIFT).cast("int")
 
 
 def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
@@ -97,8 +98,7 @@ def merge_firsts(spark: SparkSession, firsts: DataFrame, table: str) -> DataFram
         merged = incoming
     else:
         touched = incoming.select("key_band").distinct()
-        # At most 4,295 band numbers (32-bit keys): a proven bound for the
-        # broadcast.
+        # At most 256 band numbers: a proven bound for the broadcast.
         old = current.join(F.broadcast(touched), "key_band", "left_semi").select(
             "x_key", "y_micro", "file_name", "line_no", "key_band")
         merged = first_per_key(old.unionByName(incoming).drop("key_band")).withColumn(
@@ -108,8 +108,10 @@ def merge_firsts(spark: SparkSession, firsts: DataFrame, table: str) -> DataFram
         merged = merged.checkpoint(eager=True)
     out = signal_product(merged).select("x_key", "y_micro", "signal", "file_name", "line_no",
                                         "key_band")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("key_band").parquet(table))
+    # One writer per band: a band holds at most 2**24 distinct keys, so its
+    # size is bounded, and each band becomes one file instead of one per task.
+    (out.repartition("key_band").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("key_band").parquet(table))
     return read_signal_table(spark, table)
 
 
