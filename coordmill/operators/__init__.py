@@ -30,12 +30,14 @@ from coordmill.operators.points import (
     wrapped_points,
 )
 from coordmill.operators.rank import global_rank
+from coordmill.operators.segments import running_within_group
 
 __all__ = [
     "approx_distinct_keys", "canonical_points", "classify_lines", "composite_key",
     "conflicting_keys", "file_line_audit", "filter_pairs", "first_per_key", "global_rank",
     "heavy_keys", "key_counts", "key_points", "normalize_numbers", "parse_points",
-    "parse_points_strict", "project_positional", "rejected_lines", "scale_points",
+    "parse_points_strict", "project_positional", "rejected_lines", "running_within_group",
+    "scale_points",
     "signal_product", "sort_by_text_key", "transform_precheck", "tsv_fields",
     "unparsable_pairs", "wrapped_points",
 ]

@@ -9,7 +9,7 @@ de-duplication of repeated landing rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coordmill.operators import classify_lines, key_points, parse_points
@@ -100,8 +100,11 @@ def run_keying_then_offsets(spark: SparkSession, lines: DataFrame, keyed_dest: s
     Returns ``file_name, line_no, byte_offset, line`` where ``file_name`` and
     ``line_no`` name the source line.  The offsets come from reading the
     written keyed files back; they are matched to source lines through the
-    running byte count of each file's keyed lines in source order.
+    running byte count of each file's keyed lines in source order, computed
+    by a segmented scan so that no file's rows meet in one task.
     """
+    from coordmill.operators.segments import running_within_group
+
     from coordmill.plans.offsets import run_offsets
 
     rows = keyed_text(keyed_rows(lines))
@@ -112,10 +115,8 @@ def run_keying_then_offsets(spark: SparkSession, lines: DataFrame, keyed_dest: s
         F.url_decode(F.replace(F.regexp_extract("file_name", r"^file_name=(.*)/[^/]+$", 1),
                                F.lit("+"), F.lit("%2B"))).alias("file_name"),
         "byte_offset", F.col("line").alias("_written"))
-    earlier = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    expected = rows.withColumn("byte_offset", F.coalesce(
-        F.sum(F.octet_length("line") + 1).over(earlier), F.lit(0)).cast("long"))
+    expected = running_within_group(rows, "file_name", ["line_no"],
+                                    F.octet_length("line") + 1, before_col="byte_offset")
     joined = expected.join(read_back, ["file_name", "byte_offset"])
     return joined.where(F.col("line") == F.col("_written")).select(
         "file_name", "line_no", "byte_offset", "line")

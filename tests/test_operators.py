@@ -190,3 +190,25 @@ def test_composite_key_text(spark):
     df = spark.createDataFrame([(159245029, -74896900), (-2147483648, 0)], "x_key int, y_micro int")
     assert _tuples(ops.composite_key(df), "pair_key") == [("159245029\t-74896900",),
                                                           ("-2147483648\t0",)]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_running_within_group_matches_brute_force(spark, partitions):
+    import random
+
+    from coordmill.operators.segments import running_within_group
+
+    random.seed(partitions)
+    # One group holds most rows, so it spans many partitions.
+    rows = [("hot" if random.random() < 0.6 else f"g{random.randint(0, 40)}", i,
+             random.randint(0, 50)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, o long, s long").repartition(3)
+    out = running_within_group(df, "g", ["o"], F.col("s"), num_partitions=partitions)
+    got = {(r.g, r.o): (r.index_in_group, r.size_before) for r in out.collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        total = 0
+        for i, (_, o, s) in enumerate(sorted(r for r in rows if r[0] == g)):
+            want[(g, o)] = (i, total)
+            total += s
+    assert got == want
