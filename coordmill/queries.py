@@ -42,13 +42,20 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ops.rejected_lines(_lines(spark, folder)).select(*LINE_KEY, "line").distinct()
 
 
+def _once_per_line(df: DataFrame) -> DataFrame:
+    """One row per (file, line number).  Used where rows carry doubles: a
+    ``distinct`` would normalise -0.0 to 0.0 in its grouping keys, while
+    copies of a line are whole-row copies, so keeping any one is exact."""
+    return df.dropDuplicates(list(LINE_KEY))
+
+
 def parse_points(spark: SparkSession, folder: str) -> DataFrame:
-    return _points(spark, folder).select(*LINE_KEY, "x", "y").distinct()
+    return _once_per_line(_points(spark, folder).select(*LINE_KEY, "x", "y"))
 
 
 def parse_points_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.parse_points_strict(_lines(spark, folder)).select(
-        *LINE_KEY, "x", "y").distinct()
+    return _once_per_line(ops.parse_points_strict(_lines(spark, folder)).select(
+        *LINE_KEY, "x", "y"))
 
 
 def unparsable_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +91,8 @@ def composite_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wrapped_points(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.wrapped_points(_points(spark, folder)).select(
-        *LINE_KEY, "x", "y", "x_micro", "y_micro").distinct()
+    return _once_per_line(ops.wrapped_points(_points(spark, folder)).select(
+        *LINE_KEY, "x", "y", "x_micro", "y_micro"))
 
 
 # ------------------------------------------------------------------ per key
