@@ -126,6 +126,14 @@ def file_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ops.file_line_audit(_lines(spark, folder), src.export_files(spark, folder))
 
 
+def crs_unit_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Files whose declared coordinate reference disagrees with the size of
+    their coordinates (metres under a degree code, or the reverse)."""
+    from coordmill.operators.audit import crs_unit_check as check
+
+    return check(_lines(spark, folder), src.export_files(spark, folder))
+
+
 # ------------------------------------------------- tab-separated inputs
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,6 +413,32 @@ SELECT f.file_name, f.survey,
        CAST(coalesce(n_bad, 0) AS BIGINT) AS n_bad, CAST(coalesce(n_wrapped, 0) AS BIGINT) AS n_wrapped
 FROM export_files f LEFT JOIN per_file p ON f.file_name = p.file_name"""
 
+CRS_UNIT_CHECK_SQL = f"""WITH {_SQL_CLASSIFIED},
+per_file AS (
+  SELECT file_name, count(*) AS n_points,
+         count(*) FILTER (WHERE abs(x) <= 180 AND abs(y) <= 90) AS n_degree_like
+  FROM pts GROUP BY file_name),
+coded AS (
+  SELECT f.file_name, f.survey, f.crs,
+         CASE WHEN regexp_matches(upper(regexp_replace(f.crs, '\\s+', '', 'g')), '^EPSG:[0-9]+$')
+              THEN upper(regexp_replace(f.crs, '\\s+', '', 'g')) END AS crs_code,
+         CAST(coalesce(p.n_points, 0) AS BIGINT) AS n_points,
+         CAST(coalesce(p.n_degree_like, 0) AS BIGINT) AS n_degree_like
+  FROM export_files f LEFT JOIN per_file p ON f.file_name = p.file_name),
+units AS (
+  SELECT *, CASE WHEN CAST(split_part(crs_code, ':', 2) AS INTEGER) = 4326 THEN 'degree'
+                 WHEN CAST(split_part(crs_code, ':', 2) AS INTEGER) = 3857
+                   OR CAST(split_part(crs_code, ':', 2) AS INTEGER) BETWEEN 32601 AND 32660
+                   OR CAST(split_part(crs_code, ':', 2) AS INTEGER) BETWEEN 32701 AND 32760
+                 THEN 'metre' END AS declared_unit,
+            CASE WHEN n_points = 0 THEN NULL WHEN n_degree_like = n_points THEN 'degree'
+                 ELSE 'metre' END AS inferred_unit
+  FROM coded)
+SELECT file_name, survey, crs, crs_code, declared_unit, n_points, n_degree_like, inferred_unit,
+       CASE WHEN declared_unit IS NOT NULL AND inferred_unit IS NOT NULL
+            THEN declared_unit <> inferred_unit END AS mismatch
+FROM units"""
+
 DISTINCT_EXPORT_LINES_SQL = """
 SELECT DISTINCT file_name, line_no, line, survey FROM export_lines"""
 

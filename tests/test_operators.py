@@ -212,3 +212,27 @@ def test_running_within_group_matches_brute_force(spark, partitions):
             want[(g, o)] = (i, total)
             total += s
     assert got == want
+
+
+def test_crs_unit_check(spark):
+    from coordmill.operators.audit import crs_unit_check
+
+    rows = [("deg", 1, "-159.2 74.9"), ("deg", 2, "ARC  2"), ("utm", 1, "500000.5 7000000.25"),
+            ("mixed", 1, "10 20"), ("mixed", 2, "300 20"), ("bad", 1, "NaN 1")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    files = spark.createDataFrame(
+        [("deg", "S", "epsg : 4326"), ("utm", "S", "EPSG:32760"), ("mixed", "S", None),
+         ("bad", "S", "EPSG:3857"), ("none", "S", "Epsg:999"), ("wrong", "S", "EPSG:4326")],
+        "file_name string, survey string, crs string")
+    lines = lines.unionByName(spark.createDataFrame([("wrong", 1, "3000.5 12")],
+                                                    "file_name string, line_no long, line string"))
+    got = {r.file_name: (r.crs_code, r.declared_unit, r.n_points, r.inferred_unit, r.mismatch)
+           for r in crs_unit_check(lines, files).collect()}
+    assert got == {
+        "deg": ("EPSG:4326", "degree", 1, "degree", False),
+        "utm": ("EPSG:32760", "metre", 1, "metre", False),
+        "mixed": (None, None, 2, "metre", None),
+        "bad": ("EPSG:3857", "metre", 0, None, None),
+        "none": ("EPSG:999", None, 0, None, None),
+        "wrong": ("EPSG:4326", "degree", 1, "metre", True),
+    }

@@ -23,7 +23,7 @@ PAIRS = {
     "etl_then_label": "ETL_LABELS_SQL", "keying_then_offsets": "KEYED_LINE_OFFSETS_SQL",
     "etl_incremental_append": "SCALED_POINTS_SQL",
     "signal_incremental_merge": "KEY_SIGNALS_UNRANKED_SQL",
-    "write_tsv_roundtrip": "TSV_FIELDS_SQL",
+    "write_tsv_roundtrip": "TSV_FIELDS_SQL", "crs_unit_check": "CRS_UNIT_CHECK_SQL",
 }
 
 
