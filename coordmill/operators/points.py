@@ -12,9 +12,7 @@ from coordmill.functions import (
     canonical_text,
     exact_product,
     micro,
-    micro_unwrapped,
     number_value,
-    tab_field,
     wraps,
 )
 
@@ -68,13 +66,3 @@ def wrapped_points(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     typically projected metres mistaken for degrees, with the wrapped values."""
     return scale_points(points.where(wraps(x) | wraps(y)), x, y)
 
-
-def unwrapped_micro(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
-    """Micro-units as BIGINT without wrapping, for reports on wrapped points."""
-    return (points.withColumn("x_micro_full", micro_unwrapped(x))
-            .withColumn("y_micro_full", micro_unwrapped(y)))
-
-
-def label_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Fields one and two of tab-separated lines as ``x``/``y`` text."""
-    return lines.withColumn("x", tab_field(line, 0)).withColumn("y", tab_field(line, 1))

@@ -57,13 +57,3 @@ def is_same_or_inside(spark: SparkSession, path: str, root: str) -> bool:
     """True when ``path`` equals ``root`` or lies inside it."""
     p, r = qualify(spark, path), qualify(spark, root)
     return p == r or p.startswith(r + "/")
-
-
-def list_files(spark: SparkSession, root: str, recursive: bool = True) -> list[str]:
-    """Qualified paths of the files under ``root`` (metadata only)."""
-    fs = _fs(spark, root)
-    it = fs.listFiles(_path(spark, root), recursive)
-    out = []
-    while it.hasNext():
-        out.append(str(it.next().getPath().toUri().toString()))
-    return out
