@@ -21,17 +21,17 @@ def spread(df: DataFrame) -> DataFrame:
 
     A parquet row group is the smallest unit a scan can split, so a table
     stored as one large row group is read by one task and every per-line
-    expression after it runs on one core.  Such scans get a round-robin
-    repartition to the session's default parallelism.  Tables stored in many
-    row groups (any table of real size) already scan in at least that many
-    tasks and pass through unchanged, without a shuffle.
+    expression after it runs on one core.  A scan that would keep at most
+    half of the session's cores busy is spread to the default parallelism;
+    anything larger (any table of real size) passes through unchanged,
+    because a full shuffle of the lines would cost more than the idle cores.
 
     Rows are hashed on (file, line number): no sort is needed (a round-robin
     repartition sorts every row first), and a later de-duplication on those
     columns finds its input already clustered.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * 2 <= target:
         return df.repartition(target, "file_name", "line_no")
     return df
 
