@@ -31,9 +31,14 @@ def extract_rows(lines: DataFrame) -> DataFrame:
         *LINE_KEY, "x_text", "y_text").distinct()
 
 
-def etl_rows(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, x_micro, y_micro`` for every point line, once."""
-    return scale_points(parse_points(lines)).select(*LINE_KEY, "x_micro", "y_micro").distinct()
+def etl_rows(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """``file_name, line_no, x_micro, y_micro`` for every point line, once.
+
+    ``dedupe=False`` is for input whose (file, line number) pairs are unique
+    already, such as lines read from a folder: the job then has no shuffle.
+    """
+    rows = scale_points(parse_points(lines)).select(*LINE_KEY, "x_micro", "y_micro")
+    return rows.distinct() if dedupe else rows
 
 
 def transform_rows(extract: DataFrame, line: str = "line") -> DataFrame:
@@ -69,7 +74,7 @@ def run_transform_stage(extract: DataFrame, transform_dir: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, lines: DataFrame, transform_dir: str, delivery_dir: str,
             extract_dir: str | None = None, source_dir: str | None = None,
-            rows_dir: str | None = None) -> DataFrame:
+            rows_dir: str | None = None, dedupe: bool = True) -> DataFrame:
     """Run extract, transform and publish over ``lines``.
 
     One job parses, scales and de-duplicates the lines into a row table
@@ -82,7 +87,9 @@ def run_etl(spark: SparkSession, lines: DataFrame, transform_dir: str, delivery_
     output folder equal to or inside it.  Output folders are replaced; the
     delivery is swapped in only once complete, so a stopped run can simply be
     started again with the same arguments.  Returns the delivered rows with
-    their source file and line number.
+    their source file and line number.  ``dedupe=False`` skips removing
+    repeated (file, line number) rows, for input where they are unique (lines
+    read from a folder); the run is then free of shuffles.
     """
     from coordmill.session import scratch_dir
 
@@ -91,7 +98,9 @@ def run_etl(spark: SparkSession, lines: DataFrame, transform_dir: str, delivery_
             if dest is not None:
                 check_destination(spark, source_dir, dest)
     rows_dir = rows_dir or scratch_dir(spark, "etl-rows")
-    points = parse_points(lines).select(*LINE_KEY, "x", "y").distinct()
+    points = parse_points(lines).select(*LINE_KEY, "x", "y")
+    if dedupe:
+        points = points.distinct()
     scale_points(points).write.mode("overwrite").parquet(rows_dir)
     table = spark.read.parquet(rows_dir)
     if extract_dir is not None:

@@ -20,9 +20,11 @@ from coordmill.sources.sinks import check_destination
 LINE_KEY = ("file_name", "line_no")
 
 
-def keyed_rows(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, x_key, y_micro`` for every point line, once."""
-    return key_points(parse_points(lines)).select(*LINE_KEY, "x_key", "y_micro").distinct()
+def keyed_rows(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """``file_name, line_no, x_key, y_micro`` for every point line, once
+    (``dedupe=False`` for input whose file lines are unique already)."""
+    rows = key_points(parse_points(lines)).select(*LINE_KEY, "x_key", "y_micro")
+    return rows.distinct() if dedupe else rows
 
 
 def classified_once(lines: DataFrame, keep_text_for: tuple[str, ...]) -> DataFrame:
@@ -41,7 +43,7 @@ def classified_once(lines: DataFrame, keep_text_for: tuple[str, ...]) -> DataFra
 
 def run_keying(spark: SparkSession, lines: DataFrame, dest: str,
                rejected_dest: str | None = None, source_dir: str | None = None,
-               rows_dir: str | None = None) -> DataFrame:
+               rows_dir: str | None = None, dedupe: bool = True) -> DataFrame:
     """Write keyed points to ``dest`` as ``x_key TAB y_micro`` text; fails if
     ``dest`` already exists (checked before any work starts).
 
@@ -49,7 +51,8 @@ def run_keying(spark: SparkSession, lines: DataFrame, dest: str,
     default a fresh folder under the checkpoint folder) that the text output
     and the returned DataFrame both read.  With ``rejected_dest`` the non-pair
     lines are written there as a table (``file_name, line_no, line``) from the
-    same single classification pass.
+    same single classification pass.  ``dedupe=False`` is for input whose
+    file lines are unique already (lines read from a folder).
     """
     from coordmill.session import scratch_dir
 
@@ -62,12 +65,13 @@ def run_keying(spark: SparkSession, lines: DataFrame, dest: str,
             raise FileExistsError(f"path {out} already exists")
     rows_dir = rows_dir or scratch_dir(spark, "keyed-rows")
     if rejected_dest is None:
-        rows = keyed_rows(lines)
+        rows = keyed_rows(lines, dedupe)
         classified = None
     else:
         classified = classified_once(lines, (REJECTED,))
         points = classified.where(F.col("kind") == POINT)
-        rows = key_points(points).select(*LINE_KEY, "x_key", "y_micro").distinct()
+        rows = key_points(points).select(*LINE_KEY, "x_key", "y_micro")
+        rows = rows.distinct() if dedupe else rows
     rows.write.mode("errorifexists").parquet(rows_dir)
     table = spark.read.parquet(rows_dir)
     write_tsv(table, dest, ["x_key", "y_micro"], mode="errorifexists")

@@ -20,9 +20,12 @@ def label_rows(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumn("label", label_sentence(tab_field(line, 0), tab_field(line, 1)))
 
 
-def run_labels(spark: SparkSession, lines: DataFrame, dest: str) -> DataFrame:
-    """Write one label per distinct input line to ``dest`` (replacing it)."""
-    rows = label_rows(lines.select(*LINE_KEY, "line").distinct()).select(*LINE_KEY, "label")
+def run_labels(spark: SparkSession, lines: DataFrame, dest: str,
+               dedupe: bool = True) -> DataFrame:
+    """Write one label per distinct input line to ``dest`` (replacing it);
+    ``dedupe=False`` for input whose file lines are unique already."""
+    lines = lines.select(*LINE_KEY, "line")
+    rows = label_rows(lines.distinct() if dedupe else lines).select(*LINE_KEY, "label")
     write_tsv(rows, dest, ["label"], mode="overwrite")
     return rows
 

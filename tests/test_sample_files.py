@@ -21,12 +21,13 @@ def test_jobs_from_files(spark, tmp_folder):
 
     def out(name):
         return os.path.join(tmp_folder, name)
-    etl = plans.run_etl(spark, lines, out("transform"), out("delivery"), source_dir=source)
+    etl = plans.run_etl(spark, lines, out("transform"), out("delivery"), source_dir=source,
+                        dedupe=False)
     delivered = sorted(r.line for r in read_delivery(spark, out("delivery")).collect())
     assert delivered == sorted(f"{-k}\t{v}" for k, v in KEYED)
     assert etl.count() == 17
 
-    keyed = plans.run_keying(spark, lines, out("keyed"), source_dir=source)
+    keyed = plans.run_keying(spark, lines, out("keyed"), source_dir=source, dedupe=False)
     assert sorted((r.x_key, r.y_micro) for r in keyed.collect()) == sorted(KEYED)
 
     offsets = plans.run_keying_then_offsets(spark, lines, out("keyed-files"), out("offsets"))
