@@ -1,6 +1,6 @@
 """Number parsing, exact fixed-point scaling and canonical number text.
 
-Scaling contract: ``micro(v)`` is the exact decimal value of ``v``'s shortest
+Scaling rule: ``micro(v)`` is the exact decimal value of ``v``'s shortest
 round-trip text times 10**6, truncated toward zero, wrapped to signed 32 bits.
 Multiplying the double by 1e6 and truncating is wrong for values such as 8.2
 (giving 8199999), so the expression rounds first and corrects by one when the

@@ -32,7 +32,7 @@ def exact_micro(v: float) -> int:
     return (m + 2 ** 31) % 2 ** 32 - 2 ** 31
 
 
-def canonical_reference(v: float) -> str:
+def canonical_brute_force(v: float) -> str:
     """Shortest round-trip digits; plain in [1e-3, 1e7), else d.dddE<exp>."""
     if v == 0:
         return "0.0"
@@ -97,7 +97,7 @@ def test_micro_equals_exact_decimal_truncation(spark, values):
     1234567.0, 1e-3 - 1e-19, 100.0, 3.0e-5, 16365020.32, -4.4e-4, 74.8969000001929,
 ])
 def test_canonical_text(spark, value):
-    assert _eval(spark, [value], canonical_text) == [canonical_reference(value)]
+    assert _eval(spark, [value], canonical_text) == [canonical_brute_force(value)]
 
 
 mantissas = st.integers(1, 10 ** 15 - 1)
@@ -108,7 +108,7 @@ short_values = st.builds(lambda m, e, s: s * float(f"{m}e{e}"), mantissas,
 @settings(max_examples=30, deadline=None)
 @given(st.lists(short_values, min_size=1, max_size=300))
 def test_canonical_text_is_shortest_up_to_15_digits(spark, values):
-    assert _eval(spark, values, canonical_text) == [canonical_reference(v) for v in values]
+    assert _eval(spark, values, canonical_text) == [canonical_brute_force(v) for v in values]
 
 
 def test_canonical_text_examples(spark):

@@ -1,4 +1,4 @@
-"""Library queries over the sf0.01 tables against their reference SQL."""
+"""Library queries over the sf0.01 tables against the SQL stating their results."""
 
 import os
 
@@ -41,7 +41,7 @@ def duck(tables):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_query_matches_reference_sql(spark, tables, duck, name):
+def test_query_matches_its_sql(spark, tables, duck, name):
     df = getattr(q, name)(spark, tables)
     got = sorted(tuple(r) for r in df.collect())
     res = duck.execute(getattr(q, PAIRS[name]))
