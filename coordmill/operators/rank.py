@@ -14,11 +14,10 @@ the partition counts and the final rows come from the same materialised data.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coordmill.session import checkpoint_dir
+from coordmill.session import checkpoint_dir, materialize
 
 
 def global_rank(df: DataFrame, order: Column, out: str = "pos",
@@ -36,12 +35,7 @@ def global_rank(df: DataFrame, order: Column, out: str = "pos",
               .sortWithinPartitions("_rank_key")
               .withColumn("_rank_part", F.spark_partition_id())
               .withColumn("_rank_row", F.monotonically_increasing_id()))
-    # Persisting first lets the checkpoint write reuse the sorted partitions
-    # instead of sorting them a second time.
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-    checkpointed = ranked.checkpoint(eager=True)
-    ranked.unpersist()
-    ranked = checkpointed
+    ranked = materialize(ranked)
     per_part = ranked.groupBy("_rank_part").agg(
         F.count(F.lit(1)).alias("_rank_n"), F.min("_rank_row").alias("_rank_first"))
     # One row per partition: bounded by the partition count, so one task and a

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from coordmill.operators import first_per_key, key_points, parse_points, signal_product
 from coordmill.plans.etl import etl_rows
 from coordmill.plans.signal_job import write_quarantine
+from coordmill.session import materialize
 from coordmill.sources import fs
 
 # New-file lists up to this many rows are broadcast to the line scan.
@@ -105,7 +106,7 @@ def merge_firsts(spark: SparkSession, firsts: DataFrame, table: str) -> DataFram
             "key_band", _key_band())
         # Reading and overwriting the same table needs the result cut loose
         # from its input first.
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
     out = signal_product(merged).select("x_key", "y_micro", "signal", "file_name", "line_no",
                                         "key_band")
     # One writer per band: a band holds at most 2**24 distinct keys, so its

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "coordmill",
@@ -67,3 +68,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are persisted, then checkpointed reliably into the shared
+    checkpoint folder (surviving lost executors) and released from memory.
+    Persisting first matters: a checkpoint alone computes its input twice,
+    once for the action and once more to write the files.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done
