@@ -84,8 +84,8 @@ def run_etl(spark: SparkSession, lines: DataFrame, transform_dir: str, delivery_
     lines are parsed once.
 
     ``source_dir``, when the lines come from a folder, guards against an
-    output folder equal to or inside it.  Output folders are replaced; the
-    delivery is swapped in only once complete, so a stopped run can simply be
+    output folder equal to or inside it.  Output folders are replaced; new
+    files appear only when each write commits, so a stopped run can simply be
     started again with the same arguments.  Returns the delivered rows with
     their source file and line number.  ``dedupe=False`` skips removing
     repeated (file, line number) rows, for input where they are unique (lines

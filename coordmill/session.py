@@ -63,8 +63,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder.
 
-    Used for staging output before it is published and for the outputs of the
-    self-checking query functions.  Nothing is created until a job writes to it.
+    Used for intermediate row tables of the jobs and for the outputs of the
+    query functions.  Nothing is created until a job writes to it.
     """
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/work/{name}-{uuid.uuid4().hex[:12]}"

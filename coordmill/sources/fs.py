@@ -1,7 +1,7 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
-Only metadata operations run here (exists, rename, delete of folders this
-library created, listing); data always moves through Spark jobs.
+Only metadata look-ups run here (qualified paths, existence); data always
+moves through Spark jobs, and the library deletes nothing itself.
 """
 
 from __future__ import annotations
@@ -38,21 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
 
-def rename(spark: SparkSession, src: str, dest: str) -> None:
-    fs = _fs(spark, src)
-    parent = _path(spark, dest).getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(_path(spark, src), _path(spark, dest)):
-        raise OSError(f"could not rename {src} to {dest}")
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete recursively.  Callers pass only folders they created in the same
-    run, or a destination the caller asked to have replaced."""
-    _fs(spark, path).delete(_path(spark, path), True)
-
-
 def is_same_or_inside(spark: SparkSession, path: str, root: str) -> bool:
     """True when ``path`` equals ``root`` or lies inside it."""
     p, r = qualify(spark, path), qualify(spark, root)
