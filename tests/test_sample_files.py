@@ -40,3 +40,17 @@ def test_jobs_from_files(spark, tmp_folder):
     texts = sorted(r.label for r in labels.collect())
     assert len(texts) == 17
     assert "pig processed output: key: -159245029  value: 74896900" in texts
+
+
+def test_command_line(spark, tmp_folder, capsys):
+    from coordmill.cli import main
+
+    source = os.path.join(tmp_folder, "input")
+    _write_sample(source)
+    assert main(["etl", "--folder", source, "--transform", os.path.join(tmp_folder, "t"),
+                 "--delivery", os.path.join(tmp_folder, "d")]) == 0
+    assert main(["signal", "--folder", source, "--out", os.path.join(tmp_folder, "s")]) == 0
+    assert main(["offsets", "--folder", source, "--out", os.path.join(tmp_folder, "o")]) == 0
+    out = capsys.readouterr().out.strip().splitlines()
+    assert out == ['{"job": "etl", "rows": 17}', '{"job": "signal", "rows": 14}',
+                   '{"job": "offsets", "rows": 20}']
