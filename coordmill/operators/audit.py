@@ -88,3 +88,30 @@ def crs_unit_check(lines: DataFrame, files: DataFrame) -> DataFrame:
         inferred.alias("inferred_unit"),
         F.when(declared.isNotNull() & inferred.isNotNull(), declared != inferred)
         .alias("mismatch"))
+
+
+# A delivery counts as late when it lands more than this many days after the
+# survey line was recorded.
+LATE_AFTER_DAYS = 30
+
+
+def survey_ingest_summary(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per survey: files, files without lines, line counts by kind, wrapped
+    points, late deliveries and files without a recording time.
+
+    Rolled up from :func:`file_line_audit`, so the survey-level aggregate
+    runs over one row per file: a survey holding a large share of all lines
+    costs no more here than any other.
+    """
+    audit = file_line_audit(lines, files)
+    times = files.select("file_name", "recorded_at", "delivered_at")
+    late = (F.col("recorded_at").isNotNull()
+            & (F.col("delivered_at") > F.col("recorded_at")
+               + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")))
+    per_file = audit.join(times, "file_name")
+    return per_file.groupBy("survey").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(F.col("n_lines") == 0).alias("n_empty_files"),
+        *[F.sum(c).cast("long").alias(c) for c in _COUNTS],
+        F.count_if(late).alias("n_late_files"),
+        F.count_if(F.col("recorded_at").isNull()).alias("n_unrecorded_files"))

@@ -126,6 +126,14 @@ def file_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ops.file_line_audit(_lines(spark, folder), src.export_files(spark, folder))
 
 
+def survey_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per survey: files, lines by kind, wrapped points, late and unrecorded
+    deliveries."""
+    from coordmill.operators.audit import survey_ingest_summary as summary
+
+    return summary(_lines(spark, folder), src.export_files(spark, folder))
+
+
 def crs_unit_check(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose declared coordinate reference disagrees with the size of
     their coordinates (metres under a degree code, or the reverse)."""
@@ -439,6 +447,19 @@ SELECT file_name, survey, crs, crs_code, declared_unit, n_points, n_degree_like,
             THEN declared_unit <> inferred_unit END AS mismatch
 FROM units"""
 
+SURVEY_INGEST_SUMMARY_SQL = f"""WITH audit AS ({FILE_LINE_AUDIT_SQL})
+SELECT a.survey, CAST(count(*) AS BIGINT) AS n_files,
+       CAST(count(*) FILTER (WHERE a.n_lines = 0) AS BIGINT) AS n_empty_files,
+       CAST(sum(a.n_lines) AS BIGINT) AS n_lines, CAST(sum(a.n_rejected) AS BIGINT) AS n_rejected,
+       CAST(sum(a.n_pairs) AS BIGINT) AS n_pairs, CAST(sum(a.n_points) AS BIGINT) AS n_points,
+       CAST(sum(a.n_bad) AS BIGINT) AS n_bad, CAST(sum(a.n_wrapped) AS BIGINT) AS n_wrapped,
+       CAST(count(*) FILTER (WHERE f.recorded_at IS NOT NULL
+                             AND f.delivered_at > f.recorded_at + INTERVAL 30 DAY) AS BIGINT)
+         AS n_late_files,
+       CAST(count(*) FILTER (WHERE f.recorded_at IS NULL) AS BIGINT) AS n_unrecorded_files
+FROM audit a JOIN export_files f ON a.file_name = f.file_name
+GROUP BY a.survey"""
+
 DISTINCT_EXPORT_LINES_SQL = """
 SELECT DISTINCT file_name, line_no, line, survey FROM export_lines"""
 

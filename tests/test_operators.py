@@ -236,3 +236,21 @@ def test_crs_unit_check(spark):
         "none": ("EPSG:999", None, 0, None, None),
         "wrong": ("EPSG:4326", "degree", 1, "metre", True),
     }
+
+
+def test_survey_ingest_summary(spark):
+    import datetime as dt
+
+    from coordmill.operators.audit import survey_ingest_summary
+
+    t = dt.datetime(2020, 1, 1)
+    files = spark.createDataFrame(
+        [("a", "S1", t, t + dt.timedelta(days=30)), ("b", "S1", t, t + dt.timedelta(days=31)),
+         ("c", "S1", None, t), ("d", "S2", t, t)],
+        "file_name string, survey string, recorded_at timestamp, delivered_at timestamp")
+    rows = [("a", 1, "1 2"), ("a", 1, "1 2"), ("a", 2, "ARC  2"), ("b", 1, "3000 NaN"),
+            ("d", 1, "5000 1")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r.survey: tuple(r)[1:] for r in survey_ingest_summary(lines, files).collect()}
+    # files, empty, lines, rejected, pairs, points, bad, wrapped, late, unrecorded
+    assert got == {"S1": (3, 1, 3, 1, 2, 1, 1, 0, 1, 1), "S2": (1, 0, 1, 0, 1, 1, 0, 1, 0, 0)}

@@ -24,6 +24,7 @@ PAIRS = {
     "etl_incremental_append": "SCALED_POINTS_SQL",
     "signal_incremental_merge": "KEY_SIGNALS_UNRANKED_SQL",
     "write_tsv_roundtrip": "TSV_FIELDS_SQL", "crs_unit_check": "CRS_UNIT_CHECK_SQL",
+    "survey_ingest_summary": "SURVEY_INGEST_SUMMARY_SQL",
 }
 
 
