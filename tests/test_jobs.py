@@ -165,3 +165,15 @@ def test_labels_of_etl_rows(spark):
                                 "file_name string, line_no long, x_micro int, y_micro int")
     assert plans.etl_label_rows(etl).first().label == \
         "pig processed output: key: -159245029  value: 74896900"
+
+
+def test_magnitudes_of_1e9_fail_the_job(spark, tmp_folder):
+    lines = lines_df(spark, LINES + ["1e9 2"])
+    with pytest.raises(Exception, match="1e9"):
+        plans.etl_rows(lines).collect()
+    with pytest.raises(Exception, match="1e9"):
+        plans.run_keying(spark, lines_df(spark, ["-999999999.9999999 1", "1 -1.5e9"]),
+                         os.path.join(tmp_folder, "keyed"))
+    ok = plans.etl_rows(lines_df(spark, ["999999999.999999 -999999999.999999"])).first()
+    assert (ok.x_micro, ok.y_micro) == ((999999999999999 + 2 ** 31) % 2 ** 32 - 2 ** 31,
+                                        (-999999999999999 + 2 ** 31) % 2 ** 32 - 2 ** 31)
