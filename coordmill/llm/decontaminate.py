@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from coordmill.llm.tables import stored
 
-#: Word positions that count in a window, one string per mask.
-MASKS = ("1101011", "11001101")
+#: Word positions that count in a window, one string per mask, all of one length.
+MASKS = ("11010011", "11001101")
 #: An item is found where this share of its words stand in place, and so many at least.
 SHARE, LEAST_WORDS = 0.6, 8
 #: Benchmark hashes are sent to every task up to this number (about 50 MB), else joined by a shuffle.
@@ -27,21 +27,18 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, mask: str) -> Column:
-    """The mask's hash at every position where its window fits."""
-    last = F.size(words) - len(mask)
-    picked = [k for k, c in enumerate(mask) if c == "1"]
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        F.lit(mask), *[F.get(words, i + k) for k in picked]))).otherwise(F.array().cast("array<long>"))
+def _seeds(rows: DataFrame, key: str) -> DataFrame:
+    """(key, at, seed): each mask's hash at every position of ``words`` where its window fits."""
+    windows = F.size("words") - len(MASKS[0]) + 1
 
+    def hashes(mask: str) -> Column:
+        picked = [k for k, c in enumerate(mask) if c == "1"]
+        return F.transform(F.sequence(F.lit(0), windows - 1), lambda i: F.xxhash64(
+            F.lit(mask), *[F.get("words", i + k) for k in picked]))
 
-def _exploded(rows: DataFrame, key: str) -> DataFrame:
-    """(key, at, seed) for all masks."""
-    parts = [rows.select(key, F.posexplode(_seeds("words", mask)).alias("at", "seed")) for mask in MASKS]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.union(part)
-    return out
+    return (rows.where(windows > 0)
+            .select(key, windows.alias("windows"), F.posexplode(F.concat(*map(hashes, MASKS))).alias("at", "seed"))
+            .select(key, (F.col("at") % F.col("windows")).alias("at"), "seed"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -55,11 +52,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(benchmark.where("item_id is not null")
                    .select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
                    .where(F.size("item") >= LEAST_WORDS), "benchmark-words")
-    seeds = _exploded(items.withColumnRenamed("item", "words"), "item_id").withColumnRenamed("at", "item_at")
+    seeds = _seeds(items.withColumnRenamed("item", "words"), "item_id").withColumnRenamed("at", "item_at")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     words = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    hits = (_exploded(words, "doc_id").join(seeds, "seed")
+    hits = (_seeds(words, "doc_id").join(seeds, "seed")
             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_word")).distinct())
     matched = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda k: F.coalesce(
         F.when(F.col("doc_word") + k >= 0, F.get("words", F.col("doc_word") + k))

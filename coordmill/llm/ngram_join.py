@@ -103,7 +103,11 @@ def _blocks(docs: DataFrame, width: int, shares: int) -> DataFrame:
 
 
 def _common_entries(block: pd.DataFrame) -> pd.DataFrame:
-    """Entries of one share whose shingle lies in two or more distinct sets."""
+    """Entries of one share whose shingle lies in two or more distinct sets.
+
+    A shingle's number leads with the size class of its count of sets, so that
+    rare ones sort first, and ends with 58 bits of its hash.
+    """
     join = lambda column, kind: np.frombuffer(b"".join(block[column]), kind)
     lengths = join("lengths", np.uint32)
     key, size = (np.repeat(x, lengths) for x in (join("keys", np.int64), join("sizes", np.uint32)))
@@ -118,8 +122,9 @@ def _common_entries(block: pd.DataFrame) -> pd.DataFrame:
     runs = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
     sets = np.repeat(np.diff(np.append(runs, len(key))), np.diff(np.append(runs, len(key))))
     more = sets > 1
-    return pd.DataFrame({"set_key": key[more], "n": size[more].astype(np.int64),
-                         "sets": sets[more], "shingle": shingle[more]})
+    number = np.frexp(sets[more])[1].astype(np.int64) << 58 | (
+        shingle[more].view(np.uint64) >> np.uint64(6)).view(np.int64)
+    return pd.DataFrame({"set_key": key[more], "n": size[more].astype(np.int64), "shingle": number})
 
 
 def _links(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
@@ -136,13 +141,12 @@ def set_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Links (a, b) between distinct shingle sets that together join every component."""
     shares = 4 * partitions(docs.sparkSession)
     entries = _blocks(docs, width, shares).groupBy("share").applyInPandas(
-        _common_entries, "set_key long, n long, sets long, shingle long")
+        _common_entries, "set_key long, n long, shingle long")
     needed = F.ceil(F.col("n") * percent / 100)
     vectors = stored(
         entries.groupBy("set_key", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
-        .where(F.size("common") >= needed)
-        .select("set_key", "n", F.col("common.shingle").alias("common")), "shingle-sets")
+        .agg(F.sort_array(F.collect_list("shingle")).alias("common"))
+        .where(F.size("common") >= needed), "shingle-sets")
 
     rare = F.slice("common", F.lit(1), (F.size("common") - needed + 1).cast("int"))
     under = stored(

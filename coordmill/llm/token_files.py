@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coordmill.llm.bpe import Pieces, id_lists
+from coordmill.llm.bpe import Pieces, byte_letters, id_lists
 from coordmill.llm.tables import texts
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
@@ -26,18 +26,47 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
                "compression": "zstd"}
 
 
+#: Pieces of text that each worker keeps the ids of, about 200 MB.
+KEPT_PIECES = 1_200_000
+
+
+def _split_joined(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Packed ids cut before each token that ``starts`` marks."""
+    at = [*(4 * np.flatnonzero(starts[ids])).tolist(), 4 * len(ids)]
+    raw = ids.tobytes()
+    return [raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Pieces:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    blank = next(letter for letter, byte in byte_letters().items() if byte == 32)
+    starts = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    starts[[i for token, i in tokenizer.get_vocab().items() if token.startswith(blank)]] = True
 
-    def encode(strings: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(x.ids, np.int32).tobytes() for x in found]
+    def each(strings: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in
+                tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    return Pieces(encode)
+    def encode(strings: list[str]) -> list[bytes]:
+        """Strings of one blank and a word go to the library as one text, which is faster."""
+        plain = [k for k, x in enumerate(strings)
+                 if x[:1] == " " and x.count(" ") == 1 and not x[-1].isspace()]
+        out: list[bytes | None] = [None] * len(strings)
+        if plain:
+            joined = _split_joined(each(["".join([strings[k] for k in plain])])[0], starts)
+            if len(joined) == len(plain):
+                for k, ids in zip(plain, joined, strict=True):
+                    out[k] = ids
+        rest = [k for k, ids in enumerate(out) if ids is None]
+        for k, ids in zip(rest, each([strings[k] for k in rest]), strict=True):
+            out[k] = ids.tobytes()
+        return out
+
+    return Pieces(encode, KEPT_PIECES)
 
 
 def write_token_files(docs: DataFrame, vocab_file: str, dest: str, end_id: int = 0,
