@@ -71,6 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "signal":
         lines, _ = _lines(spark, args)
         rows = plans.run_signal(spark, lines, args.out, quarantine_dest=args.quarantine,
+                                source_dir=args.folder,
                                 rejected_dest=args.rejected)
     elif args.job == "offsets":
         rows = plans.run_offsets(spark, args.folder, args.out)

@@ -59,7 +59,12 @@ def conflicting_keys(keyed: DataFrame, key: str = "x_key", value: str = "y_micro
 
 
 def key_counts(keyed: DataFrame, key: str = "x_key") -> DataFrame:
-    """Number of source lines per key."""
+    """Number of source lines per key.
+
+    The filter has every value computed, so one out of range fails the job
+    although no value is counted.
+    """
+    keyed = keyed.where(F.col("y_micro").isNotNull())
     lines = distinct_points(keyed, ("file_name", "line_no", key))
     return lines.groupBy(key).agg(F.count(F.lit(1)).alias("n_points"))
 

@@ -1,79 +1,88 @@
 """Scheduled runs that process only what arrived since the previous run.
 
-ETL append: a state table records which export files are done.  Each run
-takes the files not yet recorded, writes their rows into a delivery table
-partition named after that set of files, then records the files.  Re-running
-after a failure recomputes the same set, hence the same partition name, and
-dynamic partition overwrite replaces it instead of appending twice; a run with
-nothing new writes nothing.
-
-Signal merge: the signal table is partitioned into bands of ``x_key``
-2**24 micro-degrees (about 16.8 degrees of longitude) wide, at most 256 bands
-over all 32-bit keys.  New lines are reduced to their earliest line per key,
-then merged only into the bands they touch: per key the earlier line in
-source order wins, new keys are inserted, untouched bands are not rewritten.
-A survey file covers a short track, so a delivery of a few files in degrees
-touches one or two bands rather than the whole table; even a table holding
-every possible key keeps bands of a few hundred megabytes.
+ETL append: a run first records a batch, that is a name and its files, then
+writes the batch's rows as one partition of the delivery table, then records
+that the batch is done.  A run that finds an unfinished batch repeats exactly
+that one, which replaces its partition, before it looks for new files.
+
+Signal merge: a delivery is reduced to its earliest line per key and appended
+to the signal table.  Readers keep the earliest line per key over all
+deliveries.  Nothing stored is ever rewritten, so a stopped merge loses
+nothing, and one that runs again changes nothing.  ``compact_signal_table``
+writes a table without the superseded rows to a new folder now and then.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coordmill.operators import first_per_key, key_points, parse_points, signal_product
 from coordmill.plans.etl import etl_rows
 from coordmill.plans.signal_job import write_quarantine
-from coordmill.session import materialize
 from coordmill.sources import fs
 
-# New-file lists up to this many rows are broadcast to the line scan.
-FILE_BROADCAST_ROWS = 1_000_000
-# A key's band is its top 8 bits: 256 bands of 2**24 micro-degrees.
-KEY_BAND_SHIFT = 24
+# Files of one batch: bounds the list that is sent to every task.
+FILES_PER_BATCH = 100_000
+SIGNAL_COLUMNS = ("x_key", "y_micro", "file_name", "line_no")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if fs.exists(spark, path) else None
 
 
+def _write_batch(spark: SparkSession, lines: DataFrame, delivery_table: str, state_table: str,
+                 batch: str) -> int:
+    """Write the rows of a recorded batch, then record it as done."""
+    files = spark.read.parquet(state_table).where(
+        (F.col("batch") == batch) & ~F.col("done")).select("file_name").distinct()
+    names = files.agg(F.count(F.lit(1)).alias("n"), F.min("file_name").alias("first"),
+                      F.max("file_name").alias("last")).first()
+    # The range prunes row groups of the landing table by their statistics.
+    chosen = lines.where(F.col("file_name").between(names["first"], names["last"])).join(
+        F.broadcast(files), "file_name", "left_semi")
+    (etl_rows(chosen).withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(delivery_table))
+    _record(spark.createDataFrame([(None,)], "file_name string"), state_table, batch, done=True)
+    return int(names["n"])
+
+
+def _record(files: DataFrame, state_table: str, batch: str, done: bool) -> None:
+    (files.select("file_name", F.lit(batch).alias("batch"), F.lit(done).alias("done"))
+     .coalesce(1).write.mode("append").parquet(state_table))
+
+
 def run_etl_increment(spark: SparkSession, lines: DataFrame, files: DataFrame,
-                      delivery_table: str, state_table: str, cutoff=None) -> int:
+                      delivery_table: str, state_table: str, cutoff=None,
+                      files_per_batch: int = FILES_PER_BATCH) -> int:
     """Process export files not yet recorded in ``state_table`` (delivered at
     or before ``cutoff`` when given).  Returns the number of files processed."""
     candidates = files.select("file_name", "delivered_at")
     if cutoff is not None:
         candidates = candidates.where(F.col("delivered_at") <= F.lit(cutoff))
-    done = _read_or_none(spark, state_table)
-    new = candidates if done is None else candidates.join(
-        done.select("file_name"), "file_name", "left_anti")
-    summary = new.agg(F.count(F.lit(1)).alias("n"),
-                      F.coalesce(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")),
-                                 F.lit(0)).alias("h")).first()
-    n = int(summary["n"])
-    if n == 0:
-        return 0
-    batch = f"{n}-{int(summary['h']) % (1 << 64):016x}"
-    chosen = new.select("file_name")
-    if n <= FILE_BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    rows = etl_rows(lines.join(chosen, "file_name", "left_semi"))
-    (rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(delivery_table))
-    new.select("file_name", F.lit(batch).alias("batch")).write.mode("append").parquet(state_table)
-    return n
+    processed = 0
+    while True:
+        state = _read_or_none(spark, state_table)
+        new = candidates
+        if state is not None:
+            open_batches = state.groupBy("batch").agg(F.max("done").alias("done")).where("not done")
+            for row in open_batches.collect():
+                processed += _write_batch(spark, lines, delivery_table, state_table, row["batch"])
+            new = candidates.join(state.select("file_name"), "file_name", "left_anti")
+        new = new.orderBy("delivered_at", "file_name").limit(files_per_batch).select("file_name")
+        if new.isEmpty():
+            return processed
+        batch = uuid.uuid4().hex
+        _record(new, state_table, batch, done=False)
+        processed += _write_batch(spark, lines, delivery_table, state_table, batch)
 
 
 def read_etl_delivery(spark: SparkSession, delivery_table: str) -> DataFrame:
     return spark.read.parquet(delivery_table).select("file_name", "line_no", "x_micro", "y_micro")
 
 
-def _key_band(col: str = "x_key") -> F.Column:
-    """The key's band, -128 to 127: its top 8 bits."""
-    return F.shiftright(F.col(col), KEY_BAND_SHIFT).cast("int")
-
-
 def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
                        quarantine_table: str | None = None) -> DataFrame:
     """Merge ``lines`` into the signal table at ``table``.
@@ -81,7 +90,8 @@ def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
     Per key the table keeps ``y_micro`` of its earliest line in source order
     across all merged deliveries, with ``signal`` its exact product and the
     winning ``file_name``/``line_no``.  Bad pair lines are appended to
-    ``quarantine_table``.
+    ``quarantine_table``; read it with ``distinct``, as a repeated merge
+    appends them again.
     """
     if quarantine_table is not None:
         write_quarantine(lines, quarantine_table, mode="append")
@@ -89,32 +99,19 @@ def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
 
 
 def merge_firsts(spark: SparkSession, firsts: DataFrame, table: str) -> DataFrame:
-    """Merge earliest-line-per-key rows (``x_key, y_micro, file_name,
-    line_no``) into the banded signal table; only touched bands are
-    rewritten.  Merging the same rows twice changes nothing."""
-    incoming = firsts.select("x_key", "y_micro", "file_name", "line_no").withColumn(
-        "key_band", _key_band())
-    current = _read_or_none(spark, table)
-    if current is None:
-        merged = incoming
-    else:
-        touched = incoming.select("key_band").distinct()
-        # At most 256 band numbers: a proven bound for the broadcast.
-        old = current.join(F.broadcast(touched), "key_band", "left_semi").select(
-            "x_key", "y_micro", "file_name", "line_no", "key_band")
-        merged = first_per_key(old.unionByName(incoming).drop("key_band")).withColumn(
-            "key_band", _key_band())
-        # Reading and overwriting the same table needs the result cut loose
-        # from its input first.
-        merged = materialize(merged)
-    out = signal_product(merged).select("x_key", "y_micro", "signal", "file_name", "line_no",
-                                        "key_band")
-    # One writer per band: a band holds at most 2**24 distinct keys, so its
-    # size is bounded, and each band becomes one file instead of one per task.
-    (out.repartition("key_band").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("key_band").parquet(table))
+    """Append earliest-line-per-key rows (``x_key, y_micro, file_name, line_no``)
+    to the signal table.  Merging the same rows twice changes nothing."""
+    firsts.select(*SIGNAL_COLUMNS).write.mode("append").parquet(table)
     return read_signal_table(spark, table)
 
 
 def read_signal_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("x_key", "y_micro", "signal", "file_name", "line_no")
+    """One row per key: its earliest line over all merged deliveries."""
+    rows = spark.read.parquet(table).select(*SIGNAL_COLUMNS)
+    return signal_product(first_per_key(rows)).select("x_key", "y_micro", "signal", "file_name", "line_no")
+
+
+def compact_signal_table(spark: SparkSession, table: str, dest: str) -> DataFrame:
+    """Write the signal table with one row per key to the new folder ``dest``."""
+    first_per_key(spark.read.parquet(table)).select(*SIGNAL_COLUMNS).write.parquet(dest)
+    return read_signal_table(spark, dest)

@@ -72,13 +72,16 @@ def run_keying(spark: SparkSession, lines: DataFrame, dest: str,
         points = classified.where(F.col("kind") == POINT)
         rows = key_points(points).select(*LINE_KEY, "x_key", "y_micro")
         rows = rows.distinct() if dedupe else rows
-    rows.write.mode("errorifexists").parquet(rows_dir)
-    table = spark.read.parquet(rows_dir)
-    write_tsv(table, dest, ["x_key", "y_micro"], mode="errorifexists")
-    if classified is not None:
-        (classified.where(F.col("kind") == REJECTED).select(*LINE_KEY, "line").distinct()
-         .write.mode("errorifexists").parquet(rejected_dest))
-        classified.unpersist()
+    try:
+        rows.write.mode("errorifexists").parquet(rows_dir)
+        table = spark.read.parquet(rows_dir)
+        write_tsv(table, dest, ["x_key", "y_micro"], mode="errorifexists")
+        if classified is not None:
+            (classified.where(F.col("kind") == REJECTED).select(*LINE_KEY, "line").distinct()
+             .write.mode("errorifexists").parquet(rejected_dest))
+    finally:
+        if classified is not None:
+            classified.unpersist()
     return table
 
 
@@ -121,6 +124,9 @@ def run_keying_then_offsets(spark: SparkSession, lines: DataFrame, keyed_dest: s
         "byte_offset", F.col("line").alias("_written"))
     expected = running_within_group(rows, "file_name", ["line_no"],
                                     F.octet_length("line") + 1, before_col="byte_offset")
-    joined = expected.join(read_back, ["file_name", "byte_offset"])
-    return joined.where(F.col("line") == F.col("_written")).select(
+    joined = expected.join(read_back, ["file_name", "byte_offset"], "left")
+    same = F.when(F.col("line") == F.col("_written"), F.lit(True)).otherwise(F.raise_error(F.concat_ws(
+        " ", F.lit("no such line at offset"), F.col("byte_offset").cast("string"), F.lit("of"),
+        F.col("file_name"))).cast("boolean"))
+    return joined.where(same).select(
         "file_name", "line_no", "byte_offset", "line")

@@ -28,6 +28,7 @@ from coordmill.operators import (
 )
 from coordmill.operators.lines import BAD, POINT, REJECTED, bad_pair_check
 from coordmill.sources import write_tsv
+from coordmill.sources.sinks import check_destination
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -53,7 +54,7 @@ def write_quarantine(lines: DataFrame, dest: str, mode: str = "overwrite") -> No
 
 def run_signal(spark: SparkSession, lines: DataFrame, dest: str, strict: bool = True,
                quarantine_dest: str | None = None,
-               rejected_dest: str | None = None) -> DataFrame:
+               rejected_dest: str | None = None, source_dir: str | None = None) -> DataFrame:
     """Write ``x_key TAB y_micro TAB signal`` lines ordered by key text to
     ``dest`` (replacing it) and return ``x_key, y_micro, signal, pos``.
 
@@ -61,9 +62,16 @@ def run_signal(spark: SparkSession, lines: DataFrame, dest: str, strict: bool =
     bad number are written there as a table instead of failing the job.
     ``rejected_dest`` reports non-pair lines as a table.  When either is
     asked for, lines are classified once and the outputs share that pass.
+    ``source_dir``, when the lines come from a folder, guards it against the
+    output folders.
     """
     from coordmill.plans.keying import classified_once
 
+    if source_dir is not None:
+        for out in (dest, quarantine_dest, rejected_dest):
+            if out is not None:
+                check_destination(spark, source_dir, out)
+
     if quarantine_dest is not None:
         strict = False
     reports = tuple(kind for kind, out in ((BAD, quarantine_dest), (REJECTED, rejected_dest))
@@ -80,17 +88,20 @@ def run_signal(spark: SparkSession, lines: DataFrame, dest: str, strict: bool =
         keyed = key_points(points)
     else:
         keyed = keyed_points(lines, strict)
-    signals = key_signals(keyed).select("x_key", "y_micro", "signal")
-    ranked = sort_by_text_key(signals)
-    # Output lines are the composite key (key TAB value) and the signal.  The
-    # ranked rows come range-partitioned and sorted by key text, so part files
-    # written in partition order are already in key-text order.
-    write_tsv(composite_key(ranked).sortWithinPartitions("pos"), dest, ["pair_key", "signal"],
-              mode="overwrite")
-    if classified is not None:
-        for kind, out in ((BAD, quarantine_dest), (REJECTED, rejected_dest)):
-            if out is not None:
-                (classified.where(F.col("kind") == kind).select(*LINE_KEY, "line").distinct()
-                 .write.mode("overwrite").parquet(out))
-        classified.unpersist()
+    try:
+        signals = key_signals(keyed).select("x_key", "y_micro", "signal")
+        ranked = sort_by_text_key(signals)
+        # Output lines are the composite key (key TAB value) and the signal.  The
+        # ranked rows come range-partitioned and sorted by key text, so part files
+        # written in partition order are already in key-text order.
+        write_tsv(composite_key(ranked).sortWithinPartitions("pos"), dest, ["pair_key", "signal"],
+                  mode="overwrite")
+        if classified is not None:
+            for kind, out in ((BAD, quarantine_dest), (REJECTED, rejected_dest)):
+                if out is not None:
+                    (classified.where(F.col("kind") == kind).select(*LINE_KEY, "line").distinct()
+                     .write.mode("overwrite").parquet(out))
+    finally:
+        if classified is not None:
+            classified.unpersist()
     return ranked.select("x_key", "y_micro", "signal", "pos")

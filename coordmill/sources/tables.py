@@ -16,29 +16,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its source has too few splits.
-
-    A parquet row group is the smallest unit a scan can split, so a table
-    stored as one large row group is read by one task and every per-line
-    expression after it runs on one core.  A scan that would keep at most
-    half of the session's cores busy is spread to the default parallelism;
-    anything larger (any table of real size) passes through unchanged,
-    because a full shuffle of the lines would cost more than the idle cores.
-
-    Rows are hashed on (file, line number): no sort is needed (a round-robin
-    repartition sorts every row first), and a later de-duplication on those
-    columns finds its input already clustered.
+def spread(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Hash the lines over ``tasks`` tasks by (file, line number); with None leave the scan as it is.
+
+    Only worth its shuffle for a small table stored as one row group, which a
+    single task would read.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target, "file_name", "line_no")
-    return df
+    return df if tasks is None else df.repartition(tasks, "file_name", "line_no")
 
 
-def export_lines(spark: SparkSession, folder: str) -> DataFrame:
+def export_lines(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
     return spread(read_table(spark, folder, "export_lines").select(
-        "file_name", "line_no", "line", "survey"))
+        "file_name", "line_no", "line", "survey"), tasks)
 
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +35,11 @@ def export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "extract_lines").select("file_name", "line_no", "line"))
+    return read_table(spark, folder, "extract_lines").select("file_name", "line_no", "line")
 
 
 def micro_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "micro_lines").select("file_name", "line_no", "line"))
+    return read_table(spark, folder, "micro_lines").select("file_name", "line_no", "line")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -25,9 +25,3 @@ def data_dir():
 @pytest.fixture
 def tmp_folder():
     return tempfile.mkdtemp(prefix="coordmill-test-")
-
-
-def lines_df(spark, lines, file_name="f.e00"):
-    """Build (file_name, line_no, line) rows from a list of texts."""
-    rows = [(file_name, i + 1, text) for i, text in enumerate(lines)]
-    return spark.createDataFrame(rows, "file_name string, line_no long, line string")

@@ -7,8 +7,7 @@ import pytest
 from coordmill import plans
 from coordmill.plans.incremental import merge_signal_table, read_etl_delivery, run_etl_increment
 from coordmill.sources import read_delivery
-from conftest import lines_df
-from sample import KEYED, LINES, SIGNALS
+from sample import KEYED, LINES, SIGNALS, lines_df
 
 
 def _ordered_lines(path):
@@ -177,3 +176,64 @@ def test_magnitudes_of_1e9_fail_the_job(spark, tmp_folder):
     ok = plans.etl_rows(lines_df(spark, ["999999999.999999 -999999999.999999"])).first()
     assert (ok.x_micro, ok.y_micro) == ((999999999999999 + 2 ** 31) % 2 ** 32 - 2 ** 31,
                                         (-999999999999999 + 2 ** 31) % 2 ** 32 - 2 ** 31)
+
+
+def test_stopped_etl_increment_is_repeated_as_it_was(spark, tmp_folder, monkeypatch):
+    import datetime as dt
+
+    from coordmill.plans import incremental
+
+    lines = spark.createDataFrame([("a", 1, "1 2"), ("b", 1, "5 6")],
+                                  "file_name string, line_no long, line string")
+    day = dt.datetime(2020, 1, 1)
+    files = spark.createDataFrame([("a", day), ("b", day)], "file_name string, delivered_at timestamp")
+    table, state = os.path.join(tmp_folder, "table"), os.path.join(tmp_folder, "state")
+    record = incremental._record
+
+    def stop_before_done(rows, path, batch, done):
+        if done:
+            raise RuntimeError("stopped")
+        record(rows, path, batch, done)
+
+    monkeypatch.setattr(incremental, "_record", stop_before_done)
+    with pytest.raises(RuntimeError):
+        run_etl_increment(spark, lines, files.where("file_name = 'a'"), table, state)
+    monkeypatch.setattr(incremental, "_record", record)
+    assert run_etl_increment(spark, lines, files, table, state) == 2
+    got = sorted(tuple(r) for r in read_etl_delivery(spark, table).collect())
+    assert got == [("a", 1, 1000000, 2000000), ("b", 1, 5000000, 6000000)]
+
+
+def test_signal_and_label_jobs_protect_their_input(spark, tmp_folder):
+    source = os.path.join(tmp_folder, "in")
+    spark.createDataFrame([("1 2",)], "value string").write.text(source)
+    for dest in (source, tmp_folder):
+        with pytest.raises(ValueError):
+            plans.run_signal(spark, lines_df(spark, LINES), dest, source_dir=source)
+        with pytest.raises(ValueError):
+            plans.labels.run_labels_on_folder(spark, source, dest)
+    assert spark.read.text(source).count() == 1
+
+
+def test_signal_job_reports_lines_that_are_no_pairs(spark, tmp_folder):
+    report = os.path.join(tmp_folder, "rejected")
+    plans.run_signal(spark, lines_df(spark, ["1 2", "ARC  2"]), os.path.join(tmp_folder, "out"),
+                     rejected_dest=report)
+    assert [r.line for r in spark.read.parquet(report).collect()] == ["ARC  2"]
+
+
+def test_compacted_signal_table_keeps_every_key(spark, tmp_folder):
+    from coordmill.plans.incremental import compact_signal_table
+
+    table = os.path.join(tmp_folder, "signal")
+    merge_signal_table(spark, lines_df(spark, ["1 2", "2 3"], "b"), table)
+    merged = merge_signal_table(spark, lines_df(spark, ["1 9"], "a"), table)
+    compact = compact_signal_table(spark, table, os.path.join(tmp_folder, "compact"))
+    assert sorted(map(tuple, compact.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_key_counts_fail_on_values_out_of_range(spark):
+    from coordmill import operators as ops
+
+    with pytest.raises(Exception, match="1e9"):
+        ops.heavy_keys(ops.key_points(ops.parse_points(lines_df(spark, ["1 5e9"])))).collect()

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coordmill import operators as ops
-from sample import KEYED, LINES, SIGNALS
-from conftest import lines_df
+from sample import KEYED, LINES, SIGNALS, lines_df
 
 # Odd lines: blanks in the wrong places, tabs, junk numbers, empty lines.
 ODD = ["1 2", "1 2  ", "1 2\t", " 1 2", "1  2", "1\t2", "1 2 3", "", "abc def", " 1",
