@@ -139,7 +139,7 @@ def _links(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
 
 def set_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Links (a, b) between distinct shingle sets that together join every component."""
-    shares = 4 * partitions(docs.sparkSession)
+    shares = partitions(docs.sparkSession)
     entries = _blocks(docs, width, shares).groupBy("share").applyInPandas(
         _common_entries, "set_key long, n long, shingle long")
     needed = F.ceil(F.col("n") * percent / 100)

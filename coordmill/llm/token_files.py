@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coordmill.llm.bpe import Pieces, byte_letters, id_lists
-from coordmill.llm.tables import texts
+from coordmill.llm.tables import stored, texts
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20),
                "compression": "zstd"}
 
 
-#: Pieces of text that each worker keeps the ids of, about 200 MB.
-KEPT_PIECES = 1_200_000
+#: Pieces of text that each worker keeps the ids of, about 150 MB.
+KEPT_PIECES = 800_000
 
 
 def _split_joined(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
@@ -115,6 +115,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     rows = (read_token_files(spark, path).select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
             .mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long, file string"))
+    rows = stored(rows, "token-counts")
     before = lambda window: F.coalesce(
         F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
