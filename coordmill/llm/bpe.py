@@ -176,7 +176,7 @@ class Pieces:
                             for x in strings]
         for cut in cuts:
             cut[0] = (cut[0],)
-        new = list(set().union(*cuts) - self.kept.keys())
+        new = list(set().union(*cuts).difference(self.kept))
         found = self.encode([x[0] if isinstance(x, tuple) else " " + x for x in new])
         self.kept.update(zip(new, found, strict=True))
         out = [b"".join(map(self.kept.__getitem__, cut)) for cut in cuts]
