@@ -46,8 +46,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``doc_word`` is the number of the document's word where the item begins,
     negative if its beginning is missing.  Of several places in one document
-    the best counts, then the first.  Null texts hold nothing; items of fewer
-    than eight words can't be told from common phrases and are never found.
+    the best counts, then the first.  Null texts hold nothing, and documents without
+    an id aren't reported.  Items of fewer than eight words can't be told from
+    common phrases and are never found.
     """
     items = stored(benchmark.where("item_id is not null")
                    .select("item_id", word_hashes(F.col("text")).alias("item")).distinct()

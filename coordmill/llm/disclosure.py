@@ -160,8 +160,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """(doc_id, base, spans) of every whole text.
 
     ``base`` are the spans found by their form, ``spans`` also the disclosing
-    terms, of kind ``term``.  A null text reads as empty and has none.  Repeated
-    ids share their terms; other columns are left out.
+    terms, of kind ``term``.  A null text reads as empty and has none.  Null and
+    repeated ids keep their own rows; other columns are left out.
     """
     docs = texts(docs, id_col, text_col)
     terms = stored(disclosing_terms(docs), "disclosing-terms")
@@ -191,9 +191,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                  pa.array(words, pa.list_(place))], ["doc_id", "base", "words"])
 
     found = stored(docs.mapInArrow(run, f"doc_id long, base {SPANS}, "
-                                        "words array<struct<term:long,start:int,end:int>>"), "personal-data")
-    marked = (found.where(F.size("words") > 0).select("doc_id", F.inline("words")).join(terms.select("term"), "term")
-              .groupBy("doc_id").agg(F.collect_set(F.struct(
+                                        "words array<struct<term:long,start:int,end:int>>")
+                   .withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    marked = (found.where(F.size("words") > 0).select("row", F.inline("words")).join(terms.select("term"), "term")
+              .groupBy("row").agg(F.collect_set(F.struct(
                   "start", F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), "end")).alias("more")))
-    return found.join(marked, "doc_id", "left").select(
+    return found.join(marked, "row", "left").select(
         "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS)))).alias("spans"))

@@ -49,7 +49,7 @@ def shingle_counts(docs: DataFrame, width: int = 5) -> DataFrame:
             for ids, raw, at in text_chunks(batch):
                 sizes, keys = _set_keys(*shingle_sets(raw, at, width), len(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(sizes), pa.array(keys, mask=sizes == 0)],
+                    [ids, pa.array(sizes), pa.array(keys, mask=sizes == 0)],
                     ["doc_id", "n_shingles", "set_key"])
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long")
@@ -189,7 +189,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns (doc_id, n_shingles, component_id): the size of the document's set
     and the smallest id that links reach, itself included.  A null text reads
     as empty; a document without words has no links.  Repeated ids give
-    repeated rows, other columns are left out, and an empty table an empty result.
+    repeated rows, a null id is never the smallest, other columns are left out,
+    and an empty table gives an empty result.
     """
     docs = texts(docs, id_col, text_col)
     counts = stored(shingle_counts(docs, width), "shingle-counts")

@@ -120,7 +120,7 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
         for batch in batches:
             for ids, raw, at in text_chunks(batch):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(model.score(features(raw, at)).astype(np.float64))],
+                    [ids, pa.array(model.score(features(raw, at)).astype(np.float64))],
                     ["doc_id", "score"])
 
     return texts(docs, id_col, text_col).mapInArrow(run, "doc_id long, score double")

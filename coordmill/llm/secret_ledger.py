@@ -27,6 +27,11 @@ RULES = [
 LEDGER = "blob binary, rule string, version int, spans array<struct<start:int,end:int>>"
 
 
+def blob(text: Column) -> Column:
+    """The address of a text; a null text has that of an empty one."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def _spans(text: Column, hits: Column, marks: Column, least: int, pattern: str) -> Column:
     """Start and end, in code points, of each hit whose marked group is long enough.
 
@@ -52,12 +57,12 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None,
          rules: list[tuple] = RULES) -> DataFrame:
     """Ledger rows for the blobs of ``versions`` (path, text) that ``ledger`` lacks.
 
-    A null text reads as empty.  Append the result to the ledger to make the
-    next scan skip these blobs.
+    A null text reads as empty, and a path may have several versions.  Append the
+    result to the ledger to make the next scan skip these blobs.
     """
-    texts = versions.select("path", F.coalesce("text", F.lit("")).alias("text"))
-    todo = (texts.select("path", F.unhex(F.sha2("text", 256)).alias("blob"))
-            .groupBy("blob").agg(F.min("path").alias("path")))
+    texts = versions.select(F.col("path").alias("at"), blob(F.col("text")).alias("address"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+    todo = texts.groupBy(F.col("address").alias("blob")).agg(F.min("at").alias("path"))
     known = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(version).alias("version"))
                       for name, version, *_ in rules])
     if ledger is not None:
@@ -66,7 +71,7 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None,
                 .groupBy("blob", "path").agg(F.collect_set("rule").alias("rules")))
     else:
         todo = todo.withColumn("rules", F.array(*[F.lit(r[0]) for r in rules]))
-    found = texts.join(todo, "path")
+    found = texts.join(todo, (F.col("address") == F.col("blob")) & F.col("at").eqNullSafe(F.col("path")))
     for name, _, pattern, group, _ in rules:
         wanted = F.array_contains("rules", name)
         found = found.withColumn(name, F.when(wanted, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
@@ -85,15 +90,16 @@ def scan(versions: DataFrame, ledger: DataFrame | None = None,
 def findings(versions: DataFrame, ledger: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
     """(path, findings) of every row of ``versions`` from a ledger that covers them.
 
-    ``findings`` holds them in order of start, then of the rules.
+    ``findings`` holds them in order of start, then of the rules.  Ledger rows
+    that were written twice count once.
     """
     order = F.create_map(*[F.lit(x) for k, rule in enumerate(rules) for x in (rule[0], k)])
     spans = (ledger.where(F.size("spans") > 0)
              .where(F.concat_ws(" ", "rule", "version").isin([f"{r[0]} {r[1]}" for r in rules]))
-             .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(F.transform(
+             .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_set(F.transform(
                  "spans", lambda s: F.struct(s["start"].alias("start"), order[F.col("rule")].alias("rank"),
                                              F.col("rule").alias("kind"), s["end"].alias("end")))))).alias("findings")))
-    paths = versions.select("path", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob"))
+    paths = versions.select("path", blob(F.col("text")).alias("blob"))
     none = F.array().cast(SPANS)
     return paths.join(spans, "blob", "left").select(
         "path", F.coalesce("findings", none).alias("findings"))

@@ -37,13 +37,13 @@ def partitions(spark: SparkSession) -> int:
 
 
 def text_chunks(batch: pa.RecordBatch, size: int = 1 << 20,
-                rows: int = 60_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                rows: int = 60_000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Cut a batch of (doc_id, text) into runs of whole texts of about ``size`` bytes.
 
     Yields the ids, the UTF-8 bytes of the run and each text's start in them
     (one more entry than texts).  A text longer than ``size`` is a run by itself.
     """
-    ids = batch.column(0).to_numpy(zero_copy_only=False)
+    ids = batch.column(0)
     text = batch.column(1).cast(pa.large_string())
     _, offsets, data = text.buffers()
     at = np.frombuffer(offsets, np.int64)[text.offset:text.offset + len(text) + 1]

@@ -10,35 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coordmill.llm import bpe, decontaminate, ngram_join, quality, queries, secret_ledger, spans
-from coordmill.llm.tables import read_table
+from coordmill.llm.tables import read_table, stored
 from coordmill.session import scratch_dir
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """(row, doc): each document under a number of its own, as ids may repeat or be null.
+
+    ``docs`` must be read from files, which give the same numbers every time.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+
+
+def _numbered_texts(rows: DataFrame, name: str = "doc_id") -> DataFrame:
+    return rows.select(F.col("row").alias(name), F.col("doc.text").alias("text"))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     return quality.keep_good(docs, queries.quality_model(docs, read_table(spark, folder, "labels")))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    copies = ngram_join.near_copies(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep the document with the smallest id, null last."""
+    rows = _rows(docs)
+    order = rows.select("row", F.struct(F.col("doc.doc_id").isNull().alias("last"), F.col("doc.doc_id").alias("id"),
+                                        F.col("row").alias("first")).alias("place"))
+    groups = ngram_join.near_copies(_numbered_texts(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    groups = stored(groups.join(order, "row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(first, "component_id").where("row != kept.first").select("row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.contaminated(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _rows(docs)
+    leaks = decontaminate.contaminated(_numbered_texts(rows), read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by the name of their kind; ``n_chars`` follows the text."""
-    found = secret_ledger.scan_all(docs.select(F.col("doc_id").alias("path"), "text")).where(F.size("findings") > 0)
-    masked = docs.join(found.withColumnRenamed("path", "doc_id"), "doc_id", "left")
-    text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(spans.replaced(F.col("text"), F.col("findings")))
-    return (masked.withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("findings").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-            .select(docs.columns))
+    rows = _rows(docs)
+    found = secret_ledger.scan_all(_numbered_texts(rows, "path")).where(F.size("findings") > 0)
+    text = F.when(F.col("findings").isNull(), F.col("doc.text")).otherwise(
+        spans.replaced(F.col("doc.text"), F.col("findings")))
+    length = F.when(F.col("findings").isNull(), F.col("doc.n_chars")).otherwise(F.length("masked"))
+    masked = rows.join(found.withColumnRenamed("path", "row"), "row", "left").withColumn("masked", text)
+    changed = {"text": F.col("masked"), "n_chars": length}
+    return masked.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
