@@ -13,13 +13,22 @@ from coordmill.llm import bpe, decontaminate, ngram_join, quality, queries, secr
 from coordmill.llm.tables import read_table, stored
 from coordmill.session import scratch_dir
 
+#: Bits of a document's number that hold its place in the file; those above hold the file's number.
+FILE_BITS = 36
+
 
 def _rows(docs: DataFrame) -> DataFrame:
     """(row, doc): each document under a number of its own, as ids may repeat or be null.
 
-    ``docs`` must be read from files, which give the same numbers every time.
+    The number tells the file and the place in it, so every job finds the same
+    one however it cuts the files into tasks.  ``docs`` must be read from Parquet files.
     """
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    placed = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"),
+                         F.struct(*docs.columns).alias("doc"))
+    names = sorted(r["file"] for r in placed.select("file").distinct().collect())
+    files = docs.sparkSession.createDataFrame([*enumerate(names)], "number long, file string")
+    return placed.join(F.broadcast(files), "file").select(
+        (F.shiftleft("number", FILE_BITS) + F.col("place")).alias("row"), "doc")
 
 
 def _numbered_texts(rows: DataFrame, name: str = "doc_id") -> DataFrame:

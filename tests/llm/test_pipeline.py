@@ -33,6 +33,22 @@ def rows_kept(result):
     return sorted(r["row"] for r in result.collect())
 
 
+def test_numbers_do_not_depend_on_how_files_are_cut(spark):
+    path = os.path.join(tempfile.mkdtemp(), "docs")
+    spark.range(0, 40, 1, 4).selectExpr("id AS doc_id").write.parquet(path)
+    size, found = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(size)
+    try:
+        for most in ("1k", "128m"):
+            spark.conf.set(size, most)
+            spark.conf.set("spark.sql.files.minPartitionNum", "1")
+            found.append({r["row"]: r["doc"]["doc_id"] for r in corpus_pipeline._rows(spark.read.parquet(path)).collect()})
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert found[0] == found[1] and len(found[0]) == 40
+
+
 def test_one_copy_of_each_group_stays(spark, docs, folder):
     kept = corpus_pipeline.keep_one_copy(spark, docs, folder)
     assert kept.columns == docs.columns
