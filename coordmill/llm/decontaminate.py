@@ -3,12 +3,13 @@
 Fixed masks pick some of the words in a window and skip the others, so a window
 still gives the same hash when a skipped word was changed.  Hashes of documents
 and benchmark items that meet name an alignment, along which all words of the
-item are then compared.
+item are then compared.  Alignments a few words apart count together, as a word
+that was added or dropped moves the rest of the item.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coordmill.llm.tables import stored
@@ -17,6 +18,10 @@ from coordmill.llm.tables import stored
 MASKS = ("11010011", "11001101")
 #: An item is found where this share of its words stand in place, and so many at least.
 SHARE, LEAST_WORDS = 0.6, 8
+#: A part of an item is found where that share of so many words in a row stand in place.
+PART = 30
+#: Most words by which alignments that count together are apart.
+SHIFT = 8
 #: Benchmark hashes are sent to every task up to this number (about 50 MB), else joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -41,14 +46,20 @@ def _seeds(rows: DataFrame, key: str) -> DataFrame:
             .select(key, (F.col("at") % F.col("windows")).alias("at"), "seed"))
 
 
+def _in_place(place: Column, k: Column) -> Column:
+    """Whether word ``k`` of ``item`` stands in ``words``, if the item begins at ``place``."""
+    return F.coalesce(F.when(place + k >= 0, F.get("words", place + k)) == F.get("item", k), F.lit(False))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_words, n_matched, doc_word) for each item found in a document.
 
-    ``doc_word`` is the number of the document's word where the item begins,
-    negative if its beginning is missing.  Of several places in one document
-    the best counts, then the first.  Null texts hold nothing, and documents without
-    an id aren't reported.  Items of fewer than eight words can't be told from
-    common phrases and are never found.
+    An item is found as a whole or by a long part of it.  ``doc_word`` is the
+    number of the document's word where the item begins, negative if its
+    beginning is missing.  Of several places in one document the best counts,
+    then the first.  Null texts hold nothing, and documents without an id aren't
+    reported.  Items of fewer than eight words can't be told from common phrases
+    and are never found.
     """
     items = stored(benchmark.where("item_id is not null")
                    .select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
@@ -57,14 +68,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     words = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+    around = Window.partitionBy("doc_id", "item_id").orderBy("place").rangeBetween(-SHIFT, SHIFT)
     hits = (_seeds(words, "doc_id").join(seeds, "seed")
-            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_word")).distinct())
-    matched = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda k: F.coalesce(
-        F.when(F.col("doc_word") + k >= 0, F.get("words", F.col("doc_word") + k))
-        == F.get("item", k), F.lit(False))))
-    found = (words.join(hits, "doc_id").join(items, "item_id")
-             .select("doc_id", "item_id", F.size("item").alias("n_words"), matched.alias("n_matched"), "doc_word")
-             .where((F.col("n_matched") >= SHARE * F.col("n_words")) & (F.col("n_matched") >= LEAST_WORDS)))
+            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("place")).distinct()
+            .withColumn("near", F.array_remove(F.collect_list("place").over(around), F.col("place"))))
+
+    place, near, every = F.col("place"), F.col("near"), F.sequence(F.lit(0), F.size("item") - 1)
+    # Along another alignment a word counts only beside a second one, as single words meet by chance.
+    moved = lambda q, k: _in_place(q, k) & (_in_place(q, k - 1) | _in_place(q, k + 1))
+    matches = F.transform(every, lambda k: _in_place(place, k) | F.exists(near, lambda q: moved(q, k)))
+    count = lambda flags: F.size(F.filter(flags, lambda x: x))
+    part = F.exists(F.sequence(F.lit(1), F.greatest(F.size("item") - PART, F.lit(0)) + 1),
+                    lambda k: count(F.slice("matches", k, PART)) >= SHARE * PART)
+    first = (F.array_position("matches", True) - 1).cast("int")
+    begin = F.when(_in_place(place, first), place).otherwise(F.get(F.filter(near, lambda q: moved(q, first)), F.lit(0)))
+    found = (words.join(hits, "doc_id").join(items, "item_id").withColumn("matches", matches)
+             .withColumn("n_matched", count(F.col("matches"))).withColumn("n_words", F.size("item"))
+             .where((F.col("n_matched") >= LEAST_WORDS) & (
+                 (F.col("n_matched") >= SHARE * F.col("n_words")) | ((F.col("n_matched") >= SHARE * PART) & part)))
+             .select("doc_id", "item_id", "n_words", "n_matched", begin.alias("doc_word")))
     best = F.max(F.struct("n_matched", (-F.col("doc_word")).alias("early"), "n_words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.n_words", "best.n_matched", (-F.col("best.early")).alias("doc_word"))
