@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coordmill.llm.shingles import word_places
-from coordmill.llm.spans import SPANS
+from coordmill.llm.spans import SPANS, replaced
 from coordmill.llm.tables import stored, text_chunks, texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -157,10 +157,11 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, base, spans) of every whole text.
+    """(doc_id, base, spans, clean) of every whole text.
 
     ``base`` are the spans found by their form, ``spans`` also the disclosing
-    terms, of kind ``term``.  A null text reads as empty and has none.  Null and
+    terms, of kind ``term``.  ``clean`` is the text with each of ``spans``
+    generalised to the name of its kind.  A null text reads as empty and has none.  Null and
     repeated ids keep their own rows; other columns are left out.
     """
     docs = texts(docs, id_col, text_col)
@@ -188,13 +189,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 [batch.column(0),
                  pa.array([[{"start": a, "rank": k, "kind": KINDS[k], "end": b} for a, k, b in x] for x in base],
                           pa.list_(span)),
-                 pa.array(words, pa.list_(place))], ["doc_id", "base", "words"])
+                 pa.array(words, pa.list_(place)), batch.column(1)], ["doc_id", "base", "words", "text"])
 
     found = stored(docs.mapInArrow(run, f"doc_id long, base {SPANS}, "
-                                        "words array<struct<term:long,start:int,end:int>>")
+                                        "words array<struct<term:long,start:int,end:int>>, text string")
                    .withColumn("row", F.monotonically_increasing_id()), "personal-data")
     marked = (found.where(F.size("words") > 0).select("row", F.inline("words")).join(terms.select("term"), "term")
               .groupBy("row").agg(F.collect_set(F.struct(
                   "start", F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), "end")).alias("more")))
-    return found.join(marked, "row", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS)))).alias("spans"))
+    spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(SPANS))))
+    return found.join(marked, "row", "left").withColumn("spans", spans).select(
+        "doc_id", "base", "spans", replaced(F.col("text"), F.col("spans")).alias("clean"))
