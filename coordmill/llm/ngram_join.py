@@ -31,6 +31,8 @@ from coordmill.llm.tables import partitions, stored, text_chunks, texts
 
 #: Entries that a task gathers before it hands on its blocks.
 BLOCK_ENTRIES = 2_000_000
+#: Entries of an average share at most, as one task holds a whole share in memory.
+SHARE_ENTRIES = 4_000_000
 
 
 def _set_keys(owner: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +57,12 @@ def shingle_counts(docs: DataFrame, width: int = 5) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_key long")
 
 
+def share_count(counts: DataFrame) -> int:
+    """Shares that the shingles are dealt to: one per partition, or more if those grew too large."""
+    entries = counts.agg(F.sum("n_shingles")).first()[0] or 0
+    return max(partitions(counts.sparkSession), -(-entries // SHARE_ENTRIES))
+
+
 def _blocks(docs: DataFrame, width: int, shares: int) -> DataFrame:
     """Blocks of the incidence matrix, each distinct set once per task.
 
@@ -137,9 +145,8 @@ def _links(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def set_links(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def set_links(docs: DataFrame, shares: int, width: int = 5, percent: int = 75) -> DataFrame:
     """Links (a, b) between distinct shingle sets that together join every component."""
-    shares = partitions(docs.sparkSession)
     entries = _blocks(docs, width, shares).groupBy("share").applyInPandas(
         _common_entries, "set_key long, n long, shingle long")
     needed = F.ceil(F.col("n") * percent / 100)
@@ -194,7 +201,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     docs = texts(docs, id_col, text_col)
     counts = stored(shingle_counts(docs, width), "shingle-counts")
-    label = components(set_links(docs, width, percent))
+    label = components(set_links(docs, share_count(counts), width, percent))
     sets = counts.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     sets = sets.join(label, sets["set_key"] == label["node"], "left").select(
         "set_key", "first", F.coalesce("component", "set_key").alias("component"))
