@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coordmill.llm import (bpe, decontaminate, disclosure, html_text, ngram_join, quality, secret_ledger, spans,
-                           token_files, vector_links)
+from coordmill.llm import (bpe, decontaminate, disclosure, html_text, ngram_join, quality, secret_ledger,
+                           source_audit, spans, token_files, url_rules, vector_links)
 from coordmill.llm.tables import read_table
 from coordmill.session import scratch_dir
 
@@ -91,3 +91,20 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+#: Which pages may be fetched: (host, path, verdict), the longest fitting rule counts.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which terms."""
+    return source_audit.source_divergence(read_table(spark, folder, "documents"))
