@@ -5,9 +5,9 @@ writes the batch's rows as one partition of the delivery table, then records
 that the batch is done.  A run that finds an unfinished batch repeats exactly
 that one, which replaces its partition, before it looks for new files.
 
-Signal merge: a delivery is reduced to its earliest line per key and appended
-to the signal table.  Readers keep the earliest line per key over all
-deliveries.  Nothing stored is ever rewritten, so a stopped merge loses
+Signal merge: a delivery is reduced to its earliest line per key, and those keys
+that are new or now have an earlier line are appended to the signal table.
+Readers keep the earliest line per key over all deliveries.  Nothing stored is ever rewritten, so a stopped merge loses
 nothing, and one that runs again changes nothing.  ``compact_signal_table``
 writes a table without the superseded rows to a new folder now and then.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coordmill.operators import first_per_key, key_points, parse_points, signal_product
@@ -100,8 +100,15 @@ def merge_signal_table(spark: SparkSession, lines: DataFrame, table: str,
 
 def merge_firsts(spark: SparkSession, firsts: DataFrame, table: str) -> DataFrame:
     """Append earliest-line-per-key rows (``x_key, y_micro, file_name, line_no``)
-    to the signal table.  Merging the same rows twice changes nothing."""
-    firsts.select(*SIGNAL_COLUMNS).write.mode("append").parquet(table)
+    to the signal table where they change it.  Merging the same rows twice adds nothing."""
+    firsts = firsts.select(*SIGNAL_COLUMNS)
+    known = _read_or_none(spark, table)
+    if known is not None:
+        place = F.struct("file_name", "line_no")
+        known = known.groupBy("x_key").agg(F.min(place).alias("_known"))
+        firsts = firsts.join(known, "x_key", "left").where(
+            F.col("_known").isNull() | (place < F.col("_known"))).select(*SIGNAL_COLUMNS)
+    firsts.write.mode("append").parquet(table)
     return read_signal_table(spark, table)
 
 
@@ -115,3 +122,43 @@ def compact_signal_table(spark: SparkSession, table: str, dest: str) -> DataFram
     """Write the signal table with one row per key to the new folder ``dest``."""
     first_per_key(spark.read.parquet(table)).select(*SIGNAL_COLUMNS).write.parquet(dest)
     return read_signal_table(spark, dest)
+
+
+def withdraw_survey(spark: SparkSession, lines: DataFrame, survey: str, table: str, dest: str,
+                    quarantine_table: str | None = None, quarantine_dest: str | None = None) -> DataFrame:
+    """Write the signal table to the new folder ``dest`` as if ``survey`` had never been delivered.
+
+    Only keys whose value comes from the survey change: each falls back to its
+    earliest line of another survey in ``lines`` (which has a column ``survey``),
+    or disappears.  The quarantine table, if given, is rewritten without the
+    survey's lines.  An unknown survey, or one withdrawn before, changes nothing.
+    """
+    withdrawn = lines.where(F.col("survey") == survey).select("file_name").distinct()
+    current = first_per_key(spark.read.parquet(table)).select(*SIGNAL_COLUMNS)
+    supplied = current.join(withdrawn, "file_name", "left_semi").select("x_key")
+    others = key_points(parse_points(lines.where(~F.col("survey").eqNullSafe(survey))))
+    fallback = first_per_key(others.join(supplied, "x_key", "left_semi")).select(*SIGNAL_COLUMNS)
+    current.join(withdrawn, "file_name", "left_anti").union(fallback).write.parquet(dest)
+    if quarantine_table is not None:
+        spark.read.parquet(quarantine_table).join(withdrawn, "file_name", "left_anti").write.parquet(quarantine_dest)
+    return read_signal_table(spark, dest)
+
+
+def late_delivery_effect(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Keys whose value a later delivery changed: ``x_key, first_y, final_y, n_changes, last_changed_at``.
+
+    Files arrive in order of ``delivered_at``, equal times together.  A key's
+    points are reduced to the earliest per arrival before the arrivals are gone
+    through in order, so a frequent key costs one row per arrival.
+    """
+    keyed = key_points(parse_points(lines))
+    per_file = keyed.groupBy("x_key", "file_name").agg(F.min(F.struct("line_no", "y_micro")).alias("first"))
+    arrivals = per_file.join(files.select("file_name", "delivered_at"), "file_name").groupBy(
+        "x_key", "delivered_at").agg(F.min(F.struct("file_name", "first.line_no", "first.y_micro")).alias("first"))
+    order = Window.partitionBy("x_key").orderBy("delivered_at")
+    states = arrivals.withColumn("y", F.min("first").over(order)["y_micro"])
+    states = states.withColumn("changed", F.col("y") != F.lag("y").over(order))
+    return states.groupBy("x_key").agg(
+        F.min_by("y", "delivered_at").alias("first_y"), F.max_by("y", "delivered_at").alias("final_y"),
+        F.count_if("changed").alias("n_changes"),
+        F.max(F.when(F.col("changed"), F.col("delivered_at"))).alias("last_changed_at")).where("n_changes > 0")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coordmill.functions import label_sentence, tab_field
 from coordmill.sources import write_tsv
-from coordmill.sources.sinks import check_destination
+from coordmill.sources.sinks import check_destination, delivery_folder
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -35,7 +35,7 @@ def run_labels_on_folder(spark: SparkSession, source_dir: str, dest: str) -> Dat
     """Label every line of every part file under ``source_dir``, which ``dest``
     may not overlap."""
     check_destination(spark, source_dir, dest)
-    lines = spark.read.option("recursiveFileLookup", "true").text(source_dir)
+    lines = spark.read.option("recursiveFileLookup", "true").text(delivery_folder(spark, source_dir))
     rows = label_rows(lines, "value").select("label")
     write_tsv(rows, dest, ["label"], mode="overwrite")
     return rows

@@ -22,6 +22,11 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return src.export_lines(spark, folder).select("file_name", "line_no", "line")
 
 
+def _checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the senders that check their numbers: input of the jobs that a bad one fails."""
+    return src.read_table(spark, folder, "export_lines_clean").select("file_name", "line_no", "line")
+
+
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     """Every point (pair line with two valid numbers), copies not yet removed."""
     return ops.parse_points(_lines(spark, folder))
@@ -54,7 +59,7 @@ def parse_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_points_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return _once_per_line(ops.parse_points_strict(_lines(spark, folder)).select(
+    return _once_per_line(ops.parse_points_strict(_checked_lines(spark, folder)).select(
         *LINE_KEY, "x", "y"))
 
 
@@ -222,7 +227,7 @@ def signal_job(spark: SparkSession, folder: str) -> DataFrame:
     """Strict signal job: fails when any pair line holds a bad number."""
     from coordmill.plans import run_signal
 
-    return run_signal(spark, _lines(spark, folder), _scratch(spark, "signal"), strict=True,
+    return run_signal(spark, _checked_lines(spark, folder), _scratch(spark, "signal"), strict=True,
                       rejected_dest=_scratch(spark, "signal-rejected"))
 
 
@@ -257,6 +262,58 @@ def keying_then_offsets(spark: SparkSession, folder: str) -> DataFrame:
                                    _scratch(spark, "keyed-offsets"))
 
 
+# ------------------------------------------------------- positions and tracks
+
+def reproject_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point in longitude and latitude, whatever its file's reference."""
+    return _positions(spark, folder).select(*LINE_KEY, "lon", "lat")
+
+
+def _positions(spark: SparkSession, folder: str) -> DataFrame:
+    from coordmill.plans.tracks import run_reproject
+
+    return run_reproject(spark, src.export_lines(spark, folder), src.export_files(spark, folder),
+                         _scratch(spark, "positions"), _scratch(spark, "positions-quarantine"))
+
+
+def arc_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey tracks as the files hold them, with the vertices declared and found."""
+    from coordmill.plans.tracks import run_arcs
+
+    rows = run_arcs(spark, _lines(spark, folder), _scratch(spark, "arcs"))
+    return rows.select("file_name", "arc_line", "arc_id", "n_declared", F.size("vertices").cast("long").alias("n_points"),
+                       F.col("vertices.x").alias("xs"), F.col("vertices.y").alias("ys"))
+
+
+def track_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey tracks in longitude and latitude with their length."""
+    from coordmill.plans.tracks import run_tracks
+
+    return run_tracks(spark, _lines(spark, folder), src.export_files(spark, folder), _scratch(spark, "tracks"),
+                      _scratch(spark, "tracks-quarantine"))
+
+
+def track_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Points that jump away from their track and back."""
+    from coordmill.operators.arcs import track_spikes as spikes
+
+    return spikes(_positions(spark, folder))
+
+
+def survey_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of surveys that cover the same ground."""
+    from coordmill.operators.arcs import survey_overlap as overlap
+
+    return overlap(_positions(spark, folder))
+
+
+def coverage_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Points and surveys per web map tile and zoom level."""
+    from coordmill.operators.arcs import coverage_tiles as tiles
+
+    return tiles(_positions(spark, folder))
+
+
 def _median_delivery(files: DataFrame):
     """A cutoff inside the delivery period: the median delivery time."""
     return files.agg(F.percentile_approx("delivered_at", 0.5).alias("t")).first()["t"]
@@ -290,6 +347,25 @@ def signal_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select("x_key", "y_micro", "signal")
 
 
+def signal_withdraw_survey(spark: SparkSession, folder: str, survey: str = "NB17-3D") -> DataFrame:
+    """Build the signal table from all surveys, then withdraw one."""
+    from coordmill.plans.incremental import merge_signal_table, withdraw_survey
+
+    lines = src.export_lines(spark, folder)
+    table, quarantine = _scratch(spark, "signal-table"), _scratch(spark, "signal-quarantine")
+    merge_signal_table(spark, lines, table, quarantine)
+    left = withdraw_survey(spark, lines, survey, table, _scratch(spark, "signal-left"), quarantine,
+                           _scratch(spark, "quarantine-left"))
+    return left.select("x_key", "y_micro", "signal")
+
+
+def late_delivery_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose value changed when later files arrived."""
+    from coordmill.plans.incremental import late_delivery_effect as effect
+
+    return effect(_lines(spark, folder), src.export_files(spark, folder))
+
+
 def write_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write read_tsv's rows as tab-joined lines, rewrite them in overwrite
     mode, confirm error-if-exists refuses, and read them back."""
@@ -393,6 +469,27 @@ KEY_SIGNALS_UNRANKED_SQL = f"""WITH {_SQL_CLASSIFIED}, {_SQL_FIRSTS}
 SELECT x_key, y_micro, abs(CAST(x_key AS BIGINT)) * CAST(y_micro AS BIGINT) AS signal
 FROM firsts"""
 
+# The strict jobs' input has the same form as the other export lines.
+CHECKED_POINTS_SQL = POINTS_SQL.replace("export_lines", "export_lines_clean")
+CHECKED_KEY_SIGNALS_SQL = KEY_SIGNALS_SQL.replace("export_lines", "export_lines_clean")
+
+OTHER_SURVEYS_SIGNALS_SQL = KEY_SIGNALS_UNRANKED_SQL.replace(
+    "FROM export_lines", "FROM (SELECT * FROM export_lines WHERE survey != 'NB17-3D')")
+
+LATE_DELIVERY_EFFECT_SQL = f"""WITH {_SQL_CLASSIFIED},
+arrivals AS (
+  SELECT x_key, delivered_at, min({{'f': file_name, 'n': line_no, 'y': y_micro}}) AS first
+  FROM pts JOIN export_files USING (file_name) GROUP BY ALL),
+states AS (
+  SELECT x_key, delivered_at, min(first) OVER (PARTITION BY x_key ORDER BY delivered_at) AS best FROM arrivals),
+changes AS (
+  SELECT x_key, delivered_at, best.y AS y,
+         coalesce(best.y != lag(best.y) OVER (PARTITION BY x_key ORDER BY delivered_at), false) AS changed
+  FROM states)
+SELECT x_key, arg_min(y, delivered_at) AS first_y, arg_max(y, delivered_at) AS final_y,
+       CAST(count(*) FILTER (changed) AS BIGINT) AS n_changes, max(delivered_at) FILTER (changed) AS last_changed_at
+FROM changes GROUP BY x_key HAVING count(*) FILTER (changed) > 0"""
+
 CONFLICTING_KEYS_SQL = f"""WITH {_SQL_CLASSIFIED}
 SELECT x_key, CAST(count(*) AS BIGINT) AS n_points, CAST(count(DISTINCT y_micro) AS BIGINT) AS n_values,
        min(y_micro) AS min_y, max(y_micro) AS max_y

@@ -10,6 +10,7 @@ replaced instead of appended twice.  Progress lives in the checkpoint folder.
 
 from coordmill.streaming.jobs import (
     LANDED_LINE_SCHEMA,
+    compact_stream_table,
     landed_lines,
     start_etl_stream,
     start_keying_stream,
@@ -18,6 +19,6 @@ from coordmill.streaming.jobs import (
 )
 
 __all__ = [
-    "LANDED_LINE_SCHEMA", "landed_lines", "start_etl_stream", "start_keying_stream",
+    "LANDED_LINE_SCHEMA", "compact_stream_table", "landed_lines", "start_etl_stream", "start_keying_stream",
     "start_offset_stream", "start_signal_stream",
 ]

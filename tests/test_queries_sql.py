@@ -6,6 +6,9 @@ import duckdb
 import pytest
 
 from coordmill import queries as q
+from coordmill.operators import parse_points_strict
+from coordmill.plans import run_signal
+from coordmill.sources import export_lines
 
 PAIRS = {
     "filter_pairs": "PAIR_LINES_SQL", "rejected_lines": "REJECTED_LINES_SQL",
@@ -25,6 +28,9 @@ PAIRS = {
     "signal_incremental_merge": "KEY_SIGNALS_UNRANKED_SQL",
     "write_tsv_roundtrip": "TSV_FIELDS_SQL", "crs_unit_check": "CRS_UNIT_CHECK_SQL",
     "survey_ingest_summary": "SURVEY_INGEST_SUMMARY_SQL",
+    "parse_points_strict": "CHECKED_POINTS_SQL", "signal_job": "CHECKED_KEY_SIGNALS_SQL",
+    "signal_withdraw_survey": "OTHER_SURVEYS_SIGNALS_SQL",
+    "late_delivery_effect": "LATE_DELIVERY_EFFECT_SQL",
 }
 
 
@@ -36,13 +42,13 @@ def tables(data_dir):
 @pytest.fixture(scope="module")
 def duck(tables):
     con = duckdb.connect()
-    for name in ("export_lines", "export_files", "extract_lines", "micro_lines"):
+    for name in ("export_lines", "export_lines_clean", "export_files", "extract_lines", "micro_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
     return con
 
 
 DUCK_TYPES = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string",
-              "BOOLEAN": "boolean"}
+              "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz"}
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
@@ -55,7 +61,9 @@ def test_query_matches_its_sql(spark, tables, duck, name):
     assert got == sorted(tuple(r) for r in res.fetchall())
 
 
-@pytest.mark.parametrize("name", ["parse_points_strict", "signal_job"])
-def test_strict_queries_fail_on_these_tables(spark, tables, name):
+def test_strict_jobs_fail_on_lines_with_bad_numbers(spark, tables, tmp_folder):
+    lines = export_lines(spark, tables)
     with pytest.raises(Exception, match="malformed pair line"):
-        getattr(q, name)(spark, tables).collect()
+        parse_points_strict(lines).collect()
+    with pytest.raises(Exception, match="malformed pair line"):
+        run_signal(spark, lines, os.path.join(tmp_folder, "signal"))
