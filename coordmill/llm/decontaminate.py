@@ -58,12 +58,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     number of the document's word where the item begins, negative if its
     beginning is missing.  Of several places in one document the best counts,
     then the first.  Null texts hold nothing, and documents without an id aren't
-    reported.  Items of fewer than eight words can't be told from common phrases
-    and are never found.
+    reported.  Items of fewer than eight words are found only where all their
+    words stand in a row, which for very short ones may be chance.
     """
-    items = stored(benchmark.where("item_id is not null")
-                   .select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
-                   .where(F.size("item") >= LEAST_WORDS), "benchmark-words")
+    every_item = stored(benchmark.where("item_id is not null")
+                        .select("item_id", word_hashes(F.col("text")).alias("item")).distinct(), "benchmark-words")
+    items = every_item.where(F.size("item") >= LEAST_WORDS)
     seeds = _seeds(items.withColumnRenamed("item", "words"), "item_id").withColumnRenamed("at", "item_at")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
@@ -88,5 +88,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  (F.col("n_matched") >= SHARE * F.col("n_words")) | ((F.col("n_matched") >= SHARE * PART) & part)))
              .select("doc_id", "item_id", "n_words", "n_matched", begin.alias("doc_word")))
     best = F.max(F.struct("n_matched", (-F.col("doc_word")).alias("early"), "n_words")).alias("best")
-    return found.groupBy("doc_id", "item_id").agg(best).select(
+    found = found.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.n_words", "best.n_matched", (-F.col("best.early")).alias("doc_word"))
+    return _with_short_items(found, words, every_item.where(F.size("item") < LEAST_WORDS))
+
+
+def _with_short_items(found: DataFrame, words: DataFrame, items: DataFrame) -> DataFrame:
+    """Add exact copies of items too short for a mask, by one hash of all their words."""
+    for (length,) in items.select(F.size("item")).distinct().where("size(item) > 0").collect():
+        rows_of = lambda column, at: F.xxhash64(*[F.get(column, at + k) for k in range(length)])
+        places = words.where(F.size("words") >= length).select("doc_id", F.posexplode(F.transform(
+            F.sequence(F.lit(0), F.size("words") - length), lambda i: rows_of("words", i))).alias("doc_word", "seed"))
+        same = items.where(F.size("item") == length).select("item_id", rows_of("item", F.lit(0)).alias("seed"))
+        found = found.union(places.join(same, "seed").where("doc_id is not null").groupBy("doc_id", "item_id").agg(
+            F.min("doc_word").alias("doc_word")).select(
+            "doc_id", "item_id", F.lit(length).alias("n_words"), F.lit(length).alias("n_matched"), "doc_word"))
+    return found

@@ -59,7 +59,7 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
     found = [(a, 0, b) for a, b in _emails(text)] if "@" in text else []
     if _DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+                  if all(len(n := x.lstrip("0")) < 4 and int(n or 0) < 256 for x in m[0].split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14:
                 digits = m[0].replace(" ", "").replace("-", "")
