@@ -138,7 +138,7 @@ def withdraw_survey(spark: SparkSession, lines: DataFrame, survey: str, table: s
     supplied = current.join(withdrawn, "file_name", "left_semi").select("x_key")
     others = key_points(parse_points(lines.where(~F.col("survey").eqNullSafe(survey))))
     fallback = first_per_key(others.join(supplied, "x_key", "left_semi")).select(*SIGNAL_COLUMNS)
-    current.join(withdrawn, "file_name", "left_anti").union(fallback).write.parquet(dest)
+    current.join(withdrawn, "file_name", "left_anti").unionByName(fallback).write.parquet(dest)
     if quarantine_table is not None:
         spark.read.parquet(quarantine_table).join(withdrawn, "file_name", "left_anti").write.parquet(quarantine_dest)
     return read_signal_table(spark, dest)

@@ -53,9 +53,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item long enough not to be there by chance."""
     rows = _rows(docs)
-    leaks = decontaminate.contaminated(_numbered_texts(rows), read_table(spark, folder, "benchmark"))
+    leaks = decontaminate.contaminated(_numbered_texts(rows), read_table(spark, folder, "benchmark")).where(
+        F.col("n_words") >= decontaminate.LEAST_WORDS)
     return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
