@@ -10,8 +10,9 @@ however long it is.  Words of similar length are merged side by side.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+|"
                       r"\p{White_Space}+")
 _AFTER_BLANK = regex.compile(r"\s ")
 _CUT = regex.compile(r"(?<=\S) ")
+#: Pieces of text that each worker keeps the ids of, about 50 MB.
+KEPT_PIECES = 200_000
 _NONE = 1 << 62
 _ID_SPAN = 1 << 31
 
@@ -157,33 +160,67 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+class _Known(dict):
+    """Packed ids by piece; pieces asked for in vain are noted in ``missed`` and give None."""
+
+    missed: list[str | tuple[str]]
+
+    def __missing__(self, piece: str | tuple[str]) -> None:
+        self.missed.append(piece)
+
+
 class Pieces:
     """Encodes texts, each frequent piece between blanks only once.
 
     A text can be cut before every blank that follows a visible character
-    without changing its tokens.  ``encode`` gives the packed ids of many
-    strings; those of up to 64 characters are kept until there are ``most``.
-    Frequent pieces come early, so the full table needs no renewal.
+    without changing its tokens, and a piece further into words.  ``encode``
+    gives the packed ids of many strings; those of up to 64 characters are kept
+    until there are ``most`` or a few more.  Frequent ones come early, so the full table needs
+    no renewal.  Pieces with one of the ``added`` tokens go to ``encode`` whole.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = 400_000):
-        self.encode, self.most = encode, most
-        self.kept: dict[str | tuple[str], bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int, added: Iterable[str]):
+        self.encode, self.most, self.added = encode, most, list(added)
+        self.kept = _Known()
 
     def ids(self, strings: list[str]) -> list[bytes]:
-        """Packed ids of whole texts.  A key without its blank is a string, else a tuple."""
-        cuts: list[list] = [_CUT.split(x) if _AFTER_BLANK.search(x) else x.split(" ")
-                            for x in strings]
-        for cut in cuts:
+        """Packed ids of whole texts.  The key of a string without its leading blank is a string, else a tuple."""
+        missed, found, ends = [], [], []
+        self.kept.missed = missed
+        for x in strings:
+            cut: list = _CUT.split(x) if _AFTER_BLANK.search(x) else x.split(" ")
             cut[0] = (cut[0],)
-        new = list(set().union(*cuts).difference(self.kept))
-        found = self.encode([x[0] if isinstance(x, tuple) else " " + x for x in new])
-        self.kept.update(zip(new, found, strict=True))
-        out = [b"".join(map(self.kept.__getitem__, cut)) for cut in cuts]
-        full = len(self.kept) > self.most
-        for x in new:
-            if full or isinstance(x, tuple) or len(x) > 64:
-                del self.kept[x]
+            found.append(list(map(self.kept.__getitem__, cut)))
+            ends.append(len(missed))
+        new = self._new(dict.fromkeys(missed))
+        first = 0
+        for parts, end in zip(found, ends, strict=True):
+            at = -1
+            for piece in missed[first:end]:
+                at = parts.index(None, at + 1)
+                parts[at] = new[piece]
+            first = end
+        return [b"".join(parts) for parts in found]
+
+    def _new(self, pieces: Iterable[str | tuple[str]]) -> dict[str | tuple[str], bytes]:
+        """Packed ids of pieces that aren't kept yet, from those of their words."""
+        single, cut = [], {}
+        for piece in pieces:
+            if piece.__class__ is str and piece.isalpha():
+                single.append(piece)
+            else:
+                text = piece[0] if piece.__class__ is tuple else " " + piece
+                cut[piece] = [piece] if any(token in text for token in self.added) else [
+                    x[1:] if x[0] == " " else (x,) for x in WORDS.findall(text)]
+        words = set(chain.from_iterable(cut.values()))
+        fresh = [*single, *words.difference(self.kept, single)]
+        out = dict(zip(fresh, self.encode([x[0] if x.__class__ is tuple else " " + x for x in fresh]), strict=True))
+        known = {x: out[x] if x in out else self.kept[x] for x in words}
+        out.update((piece, b"".join([known[x] for x in parts])) for piece, parts in cut.items())
+        if len(self.kept) < self.most:
+            # A piece of several words seldom comes again, unless it is a word with a mark behind it.
+            self.kept.update((x, ids) for x, ids in out.items()
+                             if x and len(x) <= 64 and len(x[0]) <= 64 and (x not in cut or len(cut[x]) < 3))
         return out
 
 
@@ -197,12 +234,25 @@ def id_lists(packed: list[bytes]) -> pa.Array:
 
 @lru_cache(maxsize=2)
 def _pieces(path: str) -> Pieces:
-    return Pieces(vocabulary(path).encode)
+    return Pieces(vocabulary(path).encode, KEPT_PIECES, vocabulary(path).special)
+
 
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> list[bytes]:
+    """The bytes of each token, all that decoding needs."""
+    return vocabulary(path).bytes_of
 
-def encode(docs: DataFrame, vocab_file: str, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """Token ids of every whole text: (doc_id, ids).
+
+def _texts_of(ids: pa.Array, vocab_file: str) -> pa.Array:
+    """The text of each list of ids.  Bytes that aren't valid UTF-8 read as U+FFFD; null gives an empty text."""
+    token = _token_bytes(vocab_file).__getitem__
+    return pa.array([b"".join(map(token, x.values.to_numpy().tolist())).decode("utf-8", "replace")
+                     if x.values is not None else "" for x in ids], pa.string())
+
+
+def encode(docs: DataFrame, vocab_file: str, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
+    """Token ids of every whole text: (doc_id, ids), with ``decoded`` also the text that they decode to.
 
     A null or empty text gives an empty list; other columns are left out.
     ``vocab_file`` must be readable under that path on every executor.
@@ -211,29 +261,22 @@ def encode(docs: DataFrame, vocab_file: str, id_col: str = "doc_id",
         pieces = _pieces(vocab_file)
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                packed = pieces.ids(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), id_lists(packed)],
-                                                 ["doc_id", "ids"])
+                ids = id_lists(pieces.ids(part.column(1).to_pylist()))
+                columns = {"doc_id": part.column(0), "ids": ids}
+                if decoded:
+                    columns["decoded"] = _texts_of(ids, vocab_file)
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return texts(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids array<int>")
+    return texts(docs, id_col, text_col).mapInArrow(
+        run, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
 
 
 def decode(encoded: DataFrame, vocab_file: str) -> DataFrame:
-    """Add ``decoded``, the text of ``ids``, to (doc_id, ids).
-
-    Bytes that aren't valid UTF-8 read as U+FFFD; null ids give an empty text.
-    """
+    """Add ``decoded``, the text of ``ids``, to (doc_id, ids)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary(vocab_file).bytes_of.__getitem__
         for batch in batches:
-            out = []
-            for k in range(batch.num_rows):
-                ids = batch.column(1)[k].values
-                out.append(b"".join(map(token, ids.to_numpy().tolist())).decode("utf-8", "replace")
-                           if ids is not None else "")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(out, pa.string())],
-                ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _texts_of(batch.column(1), vocab_file)],
+                                             ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")

@@ -74,8 +74,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    vocab = byte_bpe_file()
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocab), vocab).select(
+    return bpe.encode(read_table(spark, folder, "documents"), byte_bpe_file(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -26,15 +26,15 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
                "compression": "zstd"}
 
 
-#: Pieces of text that each worker keeps the ids of, about 150 MB.
-KEPT_PIECES = 800_000
+#: Pieces of text that each worker keeps the ids of, about 130 MB.
+KEPT_PIECES = 700_000
 
 
-def _split_joined(ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    """Packed ids cut before each token that ``starts`` marks."""
-    at = [*(4 * np.flatnonzero(starts[ids])).tolist(), 4 * len(ids)]
+def _split_joined(ids: np.ndarray, starts: np.ndarray, skipped: int) -> list[bytes]:
+    """Packed ids cut before each token that ``starts`` marks, without the first ``skipped`` of each part."""
+    at = (4 * np.flatnonzero(starts[ids])).tolist()
     raw = ids.tobytes()
-    return [raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+    return [raw[a + 4 * skipped:b] for a, b in zip(at, [*at[1:], len(raw)], strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -43,30 +43,35 @@ def _encoder(path: str) -> Pieces:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    blank = next(letter for letter, byte in byte_letters().items() if byte == 32)
-    starts = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
-    starts[[i for token, i in tokenizer.get_vocab().items() if token.startswith(blank)]] = True
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    vocab = tokenizer.get_vocab()
+    blanks, lines = np.zeros((2, max(vocab.values()) + 1), bool)
+    blanks[[i for token, i in vocab.items() if token.startswith(letters[32])]] = True
+    lines[vocab[letters[10]]] = True
 
     def each(strings: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.int32) for x in
                 tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
     def encode(strings: list[str]) -> list[bytes]:
-        """Strings of one blank and a word go to the library as one text, which is faster."""
-        plain = [k for k, x in enumerate(strings)
-                 if x[:1] == " " and x.count(" ") == 1 and not x[-1].isspace()]
-        out: list[bytes | None] = [None] * len(strings)
-        if plain:
-            joined = _split_joined(each(["".join([strings[k] for k in plain])])[0], starts)
-            if len(joined) == len(plain):
-                for k, ids in zip(plain, joined, strict=True):
-                    out[k] = ids
-        rest = [k for k, ids in enumerate(out) if ids is None]
-        for k, ids in zip(rest, each([strings[k] for k in rest]), strict=True):
-            out[k] = ids.tobytes()
-        return out
-
-    return Pieces(encode, KEPT_PIECES)
+        """Strings without inner white space go to the library as one text, which is faster.
+
+        Those with a leading blank follow each other directly, the others each after a line end.
+        """
+        out: dict[int, bytes] = {}
+        visible = [k for k, x in enumerate(strings) if len(x.split()) == 1 and not x[-1].isspace()]
+        for starts, before, chosen in (
+                (blanks, "", [k for k in visible if strings[k][0] == " " and not strings[k][1].isspace()]),
+                (lines, "\n", [k for k in visible if not strings[k][0].isspace()])):
+            if chosen:
+                joined = _split_joined(each([before + before.join([strings[k] for k in chosen])])[0], starts, len(before))
+                if len(joined) == len(chosen):
+                    out.update(zip(chosen, joined, strict=True))
+        rest = [k for k in range(len(strings)) if k not in out]
+        out.update((k, ids.tobytes()) for k, ids in zip(rest, each([strings[k] for k in rest]), strict=True))
+        return [out[k] for k in range(len(strings))]
+
+    return Pieces(encode, KEPT_PIECES, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
 
 
 def write_token_files(docs: DataFrame, vocab_file: str, dest: str, end_id: int = 0,
@@ -82,7 +87,7 @@ def write_token_files(docs: DataFrame, vocab_file: str, dest: str, end_id: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocab_file)
         for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+            for part in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
                 packed = [x + end for x in encoder.ids(part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column(0), id_lists(packed)],
                                                  ["doc_id", "ids"])
