@@ -74,8 +74,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    vocab = queries.byte_bpe_file()
-    return bpe.decode(bpe.encode(docs, vocab), vocab).withColumn("n_tokens", F.size("ids"))
+    return bpe.encode(docs, queries.byte_bpe_file(), decoded=True).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [
