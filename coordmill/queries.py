@@ -314,6 +314,27 @@ def coverage_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return tiles(_positions(spark, folder))
 
 
+def survey_outline(spark: SparkSession, folder: str) -> DataFrame:
+    """Convex outline of each survey, without stray points."""
+    from coordmill.operators.shapes import survey_outlines
+
+    return survey_outlines(track_job(spark, folder))
+
+
+def track_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where tracks of different surveys cross."""
+    from coordmill.operators.shapes import track_crossings as crossings
+
+    return crossings(track_job(spark, folder))
+
+
+def track_thinning(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey tracks thinned for drawing."""
+    from coordmill.operators.shapes import thinned_tracks
+
+    return thinned_tracks(track_job(spark, folder))
+
+
 def _median_delivery(files: DataFrame):
     """A cutoff inside the delivery period: the median delivery time."""
     return files.agg(F.percentile_approx("delivered_at", 0.5).alias("t")).first()["t"]
