@@ -335,6 +335,25 @@ def track_thinning(spark: SparkSession, folder: str) -> DataFrame:
     return thinned_tracks(track_job(spark, folder))
 
 
+def export_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all export files, rewritten in the standard layout."""
+    from coordmill.plans.repair import run_repair
+
+    return run_repair(spark, _lines(spark, folder), _scratch(spark, "repaired-files"), _scratch(spark, "repair-left-out"))
+
+
+def quarantine_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Points brought back from quarantine because their file says that it is in degrees."""
+    from coordmill.plans.positions import replay_quarantine, store_positions
+    from coordmill.plans.tracks import run_reproject
+
+    lines, files = src.export_lines(spark, folder), src.export_files(spark, folder)
+    quarantine, root = _scratch(spark, "positions-quarantine"), _scratch(spark, "positions-store")
+    points = run_reproject(spark, lines, files, _scratch(spark, "positions"), quarantine)
+    store_positions(spark, points, spark.read.parquet(quarantine), root)
+    return replay_quarantine(spark, lines, files, root).select(*LINE_KEY, "lon", "lat")
+
+
 def _median_delivery(files: DataFrame):
     """A cutoff inside the delivery period: the median delivery time."""
     return files.agg(F.percentile_approx("delivered_at", 0.5).alias("t")).first()["t"]
@@ -630,3 +649,17 @@ SELECT file_name, line_no,
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS byte_offset,
        line
 FROM keyed"""
+
+#: Points of files without a coordinate reference whose projection block says degrees.
+REPLAYED_POINTS_SQL = f"""
+WITH said AS (
+  SELECT file_name, trim(regexp_replace(upper(line), '[ \t]+', ' ', 'g')) AS words FROM export_lines
+  WHERE regexp_matches(line, '(?i)^[ \t]*(projection|units)([ \t]|$)')),
+degrees AS (
+  SELECT file_name FROM said GROUP BY file_name
+  HAVING bool_or(words = 'PROJECTION GEOGRAPHIC') AND bool_or(words = 'UNITS DD')
+     AND bool_and(words IN ('PROJECTION GEOGRAPHIC', 'UNITS DD')))
+SELECT file_name, line_no, x AS lon, y AS lat FROM ({POINTS_SQL})
+WHERE file_name IN (SELECT file_name FROM degrees) AND abs(x) <= 180 AND abs(y) <= 90
+  AND file_name NOT IN (SELECT file_name FROM export_files WHERE regexp_replace(crs, '\s', '', 'g') <> '')
+"""

@@ -31,6 +31,7 @@ PAIRS = {
     "parse_points_strict": "CHECKED_POINTS_SQL", "signal_job": "CHECKED_KEY_SIGNALS_SQL",
     "signal_withdraw_survey": "OTHER_SURVEYS_SIGNALS_SQL",
     "late_delivery_effect": "LATE_DELIVERY_EFFECT_SQL",
+    "quarantine_replay_job": "REPLAYED_POINTS_SQL",
 }
 
 
