@@ -651,7 +651,7 @@ SELECT file_name, line_no,
 FROM keyed"""
 
 #: Points of files without a coordinate reference whose projection block says degrees.
-REPLAYED_POINTS_SQL = f"""
+REPLAYED_POINTS_SQL = rf"""
 WITH said AS (
   SELECT file_name, trim(regexp_replace(upper(line), '[ \t]+', ' ', 'g')) AS words FROM export_lines
   WHERE regexp_matches(line, '(?i)^[ \t]*(projection|units)([ \t]|$)')),
