@@ -33,6 +33,8 @@ MICRO_SCALE = 1e6
 MICRO_LIMIT = 1e9
 # From this magnitude on, micro-units no longer fit 32 bits and wrap around.
 WRAP_THRESHOLD = 2147.483648
+# Writes a double with the fewest digits that read back as the same double.
+SHORTEST_TEXT_CLASS = "com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal"
 _TWO_31 = 2 ** 31
 _TWO_32 = 2 ** 32
 
@@ -110,41 +112,12 @@ def canonical_text(value: Column | str) -> Column:
     prints as ``0.0``.
 
     Spark's double-to-string cast uses the JVM's ``Double.toString``, which on
-    Java 17 sometimes prints 16 to 18 digits where fewer round-trip (``1e23``
-    prints as ``9.999999999999999E22``).  Text with at most 15 digits is kept
-    as is; longer text is replaced by the first of the 15-, 16- and 17-digit
-    correctly rounded renderings that parses back to the same double.
+    Java 17 sometimes prints more digits than needed (``1e23`` gives
+    ``9.999999999999999E22``).  Jackson, which comes with Spark, has the exact
+    method.  It gives subnormal numbers at least two digits (``4.9E-324``).
     """
     v = _col(value) + F.lit(0.0)
-    text = v.cast("string")
-    digit_chars = F.length(F.regexp_replace(text, "[^0-9]", ""))
-    mantissa = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"\.", "")
-    significant = F.length(F.regexp_replace(mantissa, "^0+", ""))
-    return (F.when(digit_chars <= 15, text)
-            .when(significant <= 15, text)
-            .otherwise(_shortest_text(v)))
-
-
-def _shortest_text(v: Column) -> Column:
-    """Shortest of the 15/16/17-significant-digit renderings that round-trips,
-    laid out canonically.  Only used for values Java prints with 16+ digits."""
-    renderings = [F.format_string(f"%.{p}e", v) for p in (14, 15, 16)]
-    chosen = (F.when(renderings[0].cast("double") == v, renderings[0])
-              .when(renderings[1].cast("double") == v, renderings[1])
-              .otherwise(renderings[2]))
-    parts = r"^-?([0-9])\.([0-9]+)e([+-][0-9]+)$"
-    digits = F.regexp_replace(F.concat(F.regexp_extract(chosen, parts, 1),
-                                       F.regexp_extract(chosen, parts, 2)), "0+$", "")
-    exponent = F.regexp_extract(chosen, parts, 3).cast("int")
-    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    scientific = F.concat(sign, F.substr(digits, F.lit(1), F.lit(1)), F.lit("."),
-                          F.coalesce(F.nullif(F.substr(digits, F.lit(2), F.lit(17)), F.lit("")),
-                                     F.lit("0")),
-                          F.lit("E"), exponent.cast("string"))
-    plain = F.regexp_replace(chosen.cast("decimal(38,25)").cast("string"), "0+$", "")
-    plain = F.when(F.endswith(plain, F.lit(".")), F.concat(plain, F.lit("0"))).otherwise(plain)
-    in_plain_range = (F.abs(v) >= F.lit(1e-3)) & (F.abs(v) < F.lit(1e7))
-    return F.when(in_plain_range, plain).otherwise(scientific)
+    return F.when(v.isNotNull(), F.reflect(F.lit(SHORTEST_TEXT_CLASS), F.lit("toString"), v))
 
 
 def exact_product(key: Column | str, value: Column | str) -> Column:

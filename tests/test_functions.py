@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -111,6 +112,15 @@ def test_canonical_text_is_shortest_up_to_15_digits(spark, values):
     assert _eval(spark, values, canonical_text) == [canonical_brute_force(v) for v in values]
 
 
+def test_canonical_text_of_every_magnitude(spark):
+    """All exponents, and whole numbers around the limit of 64 bits."""
+    draw = np.random.default_rng(4)
+    values = draw.integers(0, 1 << 64, 100_000, np.uint64).view(np.float64)
+    values = values[np.isfinite(values) & (np.abs(values) >= np.finfo(float).tiny)]
+    values = [*values.tolist(), *draw.integers(10**17, 9 * 10**18, 20_000).astype(float).tolist(), 1e23, 2e23]
+    assert _eval(spark, values, canonical_text) == [canonical_brute_force(v) for v in values]
+
+
 def test_canonical_text_examples(spark):
     assert _eval(spark, [5.0, -0.0, 1e7, 1e-4], canonical_text) == ["5.0", "0.0", "1.0E7", "1.0E-4"]
 
