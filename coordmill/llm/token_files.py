@@ -123,8 +123,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     rows = stored(rows, "token-counts")
     before = lambda window: F.coalesce(
         F.sum("n_tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
-    files = files.select("file", before(Window.orderBy("file")).alias("file_start"))
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"), F.min("doc_id").alias("first"))
+    files = files.select("file", before(Window.orderBy("first", "file")).alias("file_start"))
     rows = rows.withColumn("start", before(Window.partitionBy("file").orderBy("doc_id")))
     return rows.join(files, "file").select(
         "doc_id", (F.col("file_start") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
