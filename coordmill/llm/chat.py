@@ -67,17 +67,31 @@ MAPPINGS = _known_fields()
 
 
 def turns(record: dict) -> list[tuple[str, str]]:
-    """A record's (role, text) turns; nulls read as empty.  Unknown layouts raise."""
+    """A record's (role, text) turns; nulls read as empty.
+
+    An unknown layout, or a role or text that isn't a string, raises ValueError.
+    """
     layout = MAPPINGS.get(fingerprint(paths(record)))
     if layout is None:
         raise ValueError(f"no mapping for the fields {sorted(paths(record))}")
     if "turns" in layout:
-        found = [(x.get(layout["role"]), x.get(layout["text"])) for x in record[layout["turns"]]]
+        found = [(x.get(layout["role"]), x.get(layout["text"])) if isinstance(x, dict) else (x, x)
+                 for x in record[layout["turns"]]]
     else:
         found = [(role, record[name]) for role, name in layout["fields"] if name in record]
+    if not all(x is None or isinstance(x, str) for turn in found for x in turn):
+        raise ValueError("a role or text is not a string")
     return [(ROLES.get(role, role or ""), text or "") for role, text in found]
 
 
+def _formatted(record: str | None) -> tuple[str | None, list[int] | None, list[int] | None, str | None]:
+    """What :func:`write_turns` gives for a JSON record, or why it can't be formatted."""
+    try:
+        return *write_turns(turns(json.loads(record)) if record else []), None
+    except ValueError as problem:
+        return None, None, None, str(problem)
+
+
 def write_turns(found: list[tuple[str, str]]) -> tuple[str, list[int], list[int]]:
     """The formatted text, and where the loss counts: starts and ends in code points.
 
@@ -125,21 +139,24 @@ def records_from_rows(rows: DataFrame) -> DataFrame:
 
 
 def format_chats(records: DataFrame) -> DataFrame:
-    """(conv_id, formatted, loss_starts, loss_ends) of (conv_id, JSON record).
+    """(conv_id, formatted, loss_starts, loss_ends, problem) of (conv_id, JSON record).
 
-    A null record gives an empty text.  Other columns are left out.
+    A null record gives an empty text.  One that isn't JSON or has an unknown
+    layout keeps its row, with the reason as ``problem`` and nulls for the rest.
+    Other columns are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [write_turns(turns(json.loads(x)) if x else []) for x in batch.column(1).to_pylist()]
-            text, starts, ends = zip(*out, strict=True) if out else ((), (), ())
+            out = [_formatted(x) for x in batch.column(1).to_pylist()]
+            text, starts, ends, problem = zip(*out, strict=True) if out else ((),) * 4
             whole = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(text, pa.string()), pa.array(starts, whole), pa.array(ends, whole)],
-                ["conv_id", "formatted", "loss_starts", "loss_ends"])
+                [batch.column(0), pa.array(text, pa.string()), pa.array(starts, whole), pa.array(ends, whole),
+                 pa.array(problem, pa.string())],
+                ["conv_id", "formatted", "loss_starts", "loss_ends", "problem"])
 
     return records.select("conv_id", "record").mapInArrow(
-        run, "conv_id long, formatted string, loss_starts array<long>, loss_ends array<long>")
+        run, "conv_id long, formatted string, loss_starts array<long>, loss_ends array<long>, problem string")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -147,7 +164,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     (conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars):
     the digest of role, line end, text, line end per turn, and length and digest
-    of the unescaped text under the loss mask.
+    of the unescaped text under the loss mask.  All are null where ``formatted`` is.
     """
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
@@ -156,6 +173,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
             out = []
             for row in batch.to_pylist():
                 text = row["formatted"]
+                if text is None:
+                    out.append({"conv_id": row["conv_id"]})
+                    continue
                 found = read_turns(text)
                 loss = "".join(unescape(text[a:b]) for a, b in
                                zip(row["loss_starts"], row["loss_ends"], strict=True))
