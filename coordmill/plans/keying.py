@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from coordmill.operators import classify_lines, key_points, parse_points
 from coordmill.operators.lines import POINT, REJECTED
 from coordmill.sources import fs, write_tsv
-from coordmill.sources.sinks import check_destination
+from coordmill.sources.sinks import check_destination, write_file_texts
+from coordmill.sources.text import source_file
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -91,15 +92,6 @@ def keyed_text(rows: DataFrame) -> DataFrame:
                                             F.col("y_micro").cast("string")))
 
 
-def write_keyed_files(rows: DataFrame, dest: str) -> None:
-    """One text file per source file under ``dest/file_name=<name>/``, lines
-    in source order; fails if ``dest`` exists.  A text file is written by one
-    task, so each source file's keyed rows go to one task."""
-    (keyed_text(rows).repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", F.col("line").alias("value"))
-     .write.mode("errorifexists").partitionBy("file_name").text(dest))
-
-
 def run_keying_then_offsets(spark: SparkSession, lines: DataFrame, keyed_dest: str,
                             offsets_dest: str) -> DataFrame:
     """Keying output file by file, then the offset job over that output.
@@ -113,15 +105,18 @@ def run_keying_then_offsets(spark: SparkSession, lines: DataFrame, keyed_dest: s
     from coordmill.operators.segments import running_within_group
 
     from coordmill.plans.offsets import run_offsets
+    from coordmill.session import scratch_dir
 
-    rows = keyed_text(keyed_rows(lines))
-    write_keyed_files(rows, keyed_dest)
+    if fs.exists(spark, keyed_dest):
+        raise FileExistsError(f"path {keyed_dest} already exists")
+    # Stored, so that the lines are parsed once for the files and the running count.
+    rows_dir = scratch_dir(spark, "keyed-rows")
+    keyed_rows(lines).write.parquet(rows_dir)
+    rows = keyed_text(spark.read.parquet(rows_dir))
+    write_file_texts(rows, keyed_dest)
     offsets = run_offsets(spark, keyed_dest, offsets_dest)
-    # The folder of each keyed file is "file_name=<source file>".
-    read_back = offsets.select(
-        F.url_decode(F.replace(F.regexp_extract("file_name", r"^file_name=(.*)/[^/]+$", 1),
-                               F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        "byte_offset", F.col("line").alias("_written"))
+    read_back = offsets.select(source_file(F.col("file_name")).alias("file_name"),
+                               "byte_offset", F.col("line").alias("_written"))
     expected = running_within_group(rows, "file_name", ["line_no"],
                                     F.octet_length("line") + 1, before_col="byte_offset")
     joined = expected.join(read_back, ["file_name", "byte_offset"], "left")
